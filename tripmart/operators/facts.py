@@ -9,10 +9,14 @@ from tripmart.functions.keys import date_key, time_key
 from tripmart.schemas import FACT_COLUMNS
 
 
-def fact_trips(valid: DataFrame) -> DataFrame:
-    """Project valid trips into fact rows (one per trip, repeats kept)."""
+def fact_trips(valid: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Project valid trips into fact rows (one per trip, repeats kept).
+
+    ``carry`` names input columns to keep in front of the fact columns (e.g. delivery_id).
+    """
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     return valid.select(
+        *carry,
         F.col("VendorID").cast("int").alias("vendor_id"),
         date_key(pickup).alias("pickup_date_key"),
         time_key(pickup).alias("pickup_time_key"),

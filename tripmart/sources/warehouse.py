@@ -73,3 +73,49 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
 
 def table_path(root: str, table: str) -> str:
     return os.path.join(root, table)
+
+
+def overwrite_partition(df: DataFrame, root: str, column: str, value: str) -> None:
+    """Replace the single partition ``column=value`` of the table at ``root`` with ``df``.
+
+    The partition folder is written as a whole (an empty ``df`` leaves an empty partition),
+    so a month whose newer delivery has no valid rows ends up with no rows.
+    """
+    df.drop(column).write.mode("overwrite").parquet(os.path.join(root, f"{column}={value}"))
+
+
+def partition_complete(spark: SparkSession, root: str, column: str, value: str) -> bool:
+    """True when the partition folder was fully written (its job left a _SUCCESS marker)."""
+    return path_exists(spark, os.path.join(root, f"{column}={value}", "_SUCCESS"))
+
+
+# Published warehouse runs -----------------------------------------------------------------
+#
+# A refresh writes every table of a run under <root>/runs/<run_id>/<table> and, only after
+# the run's audits pass, appends one row to <root>/_published. Readers take the newest
+# published run, so a failed or interrupted refresh never replaces the tables readers see.
+
+
+def run_path(root: str, run_id: str, table: str) -> str:
+    return os.path.join(root, "runs", run_id, table)
+
+
+def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
+    marker = spark.range(1).select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("published_at"))
+    marker.coalesce(1).write.mode("append").parquet(os.path.join(root, "_published"))
+
+
+def published_run(spark: SparkSession, root: str) -> str | None:
+    """The newest published run id, or None when nothing was published yet."""
+    marker = os.path.join(root, "_published")
+    if not path_exists(spark, marker):
+        return None
+    return spark.read.parquet(marker).agg(F.max("run_id")).first()[0]
+
+
+def read_warehouse(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of the newest published warehouse run."""
+    run_id = published_run(spark, root)
+    if run_id is None:
+        raise FileNotFoundError(f"no published warehouse run under {root}")
+    return spark.read.parquet(run_path(root, run_id, table))
