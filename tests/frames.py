@@ -58,13 +58,34 @@ def rows_of(pdf: pd.DataFrame, digits: int = 9) -> list[tuple]:
     return [tuple(_norm(v, digits) for v in row) for row in pdf.itertuples(index=False, name=None)]
 
 
-def same_bag(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 9) -> tuple[bool, str]:
-    """Compare as multisets of rows, floats to ``digits`` significant digits."""
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    return x == y
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple((v is None, str(round(v, 4)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def same_bag(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 9, rel: float = 1e-9) -> tuple[bool, str]:
+    """Compare as multisets of rows; floats equal within a relative ``rel``.
+
+    Sums of doubles depend on the order rows are added in, so the last digits of two
+    correct engines can differ; rows are first matched exactly at ``digits`` significant
+    digits, and failing that all rows are matched in sorted order within the tolerance.
+    """
     if list(actual.columns) != list(expected.columns):
         return False, f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"
     a, e = Counter(rows_of(actual, digits)), Counter(rows_of(expected, digits))
     if a == e:
         return True, ""
+    full_a = sorted(rows_of(actual, 17), key=_sort_key)
+    full_e = sorted(rows_of(expected, 17), key=_sort_key)
+    if len(full_a) == len(full_e) and all(
+        len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y)) for x, y in zip(full_a, full_e)
+    ):
+        return True, ""
     only_a = list((a - e).elements())[:3]
     only_e = list((e - a).elements())[:3]
     return False, f"{sum(a.values())} vs {sum(e.values())} rows; only actual {only_a}; only expected {only_e}"
