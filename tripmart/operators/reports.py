@@ -149,8 +149,9 @@ def kpi_grid(star: Star) -> DataFrame:
         F.sum("distance").alias("total_distance"),
     )
     grid = _choice_grid(star)
+    # The rolled-up figures have at most one row per grid cell, a bounded number.
     joined = grid.join(
-        rolled.withColumnRenamed("borough_name", "_b").withColumnRenamed("vendor_id", "_v"),
+        F.broadcast(rolled.withColumnRenamed("borough_name", "_b").withColumnRenamed("vendor_id", "_v")),
         grid["borough_name"].eqNullSafe(F.col("_b")) & grid["vendor_id"].eqNullSafe(F.col("_v")),
         "left",
     )
