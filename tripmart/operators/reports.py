@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import date_of_key
+from tripmart.session import ensure_checkpoint_dir
 from tripmart.operators.star import (
     Star,
     join_payment_type,
@@ -304,17 +305,25 @@ def sampled_kpi_summary(star: Star, fraction: float = 0.01, seed: int = 42) -> D
 def dashboard_snapshot(star: Star) -> DataFrame:
     """The five unfiltered analysis reports as one long (report, group_key, metric, value) result.
 
-    The facts are reduced once to a pre-aggregate keyed by pickup date, minute, zone and
-    payment type (sums and counts), and each report is rolled up from it; a mean is a sum
-    of sums over a sum of counts.
+    The facts get their pickup hour from the clock dimension (a broadcast join inside the
+    scan's pipeline) and are reduced once to a pre-aggregate keyed by pickup date, hour,
+    zone and payment type: at most days x 24 x zones x payment types rows, however many
+    trips there are. Each report is rolled up from it; a mean is a sum of sums over a sum
+    of counts. The pre-aggregate is checkpointed (eagerly, to the shared checkpoint
+    folder), so the facts are scanned once for all five reports instead of once per
+    report, and the roll-ups do not depend on the scan's lineage.
     """
-    base = star.facts.groupBy("pickup_date_key", "pickup_time_key", "pickup_location_id", "payment_type_id").agg(
+    ensure_checkpoint_dir(star.facts.sparkSession)
+    hours = star.times.select(F.col("time_key").alias("pickup_time_key"), "hour")
+    base = star.facts.join(hours, "pickup_time_key").groupBy(
+        "pickup_date_key", "hour", "pickup_location_id", "payment_type_id"
+    ).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("total_amount").alias("amount_sum"),
         F.count("total_amount").alias("amount_n"),
         F.sum("trip_distance").alias("distance_sum"),
         F.count("trip_distance").alias("distance_n"),
-    )
+    ).checkpoint(eager=True)
 
     def long(report: DataFrame, name: str, key: F.Column, metrics: dict) -> DataFrame:
         return report.select(
@@ -331,7 +340,7 @@ def dashboard_snapshot(star: Star) -> DataFrame:
     by_day = join_pickup_date(base, star.dates).groupBy("full_date").agg(
         mean("distance_sum", "distance_n").alias("avg_distance")
     )
-    by_hour = join_pickup_time(base, star.times).groupBy("hour").agg(
+    by_hour = base.groupBy("hour").agg(
         mean("amount_sum", "amount_n").alias("avg_profit"), mean("distance_sum", "distance_n").alias("avg_distance")
     )
     zoned = join_pickup_zone(base, star.zones)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.sizing import bounded_broadcast
+from tripmart.functions.sizing import row_count_at_most
 from tripmart.schemas import DELIVERY_SCHEMA, RAW_TRIP_SCHEMA, REQUEST_SCHEMA, TRIP_COLUMNS, ZONE_LOOKUP_SCHEMA
 
 # Upper bound on manifest rows that may be broadcast: one row per delivered monthly file.
@@ -74,7 +74,11 @@ def with_source_month(raw: DataFrame, deliveries: DataFrame, current_only: bool
     and the trip rows are never shuffled for this join.
     """
     manifest = current_deliveries(deliveries) if current_only else deliveries.select("delivery_id", "source_month")
-    return raw.join(bounded_broadcast(manifest, MAX_BROADCAST_DELIVERIES), "delivery_id", "inner")
+    # The bound is checked on the manifest scan itself (one narrow job); the current
+    # deliveries are a subset of it.
+    if row_count_at_most(deliveries, MAX_BROADCAST_DELIVERIES):
+        manifest = F.broadcast(manifest)
+    return raw.join(manifest, "delivery_id", "inner")
 
 
 def current_trips(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
