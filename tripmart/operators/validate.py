@@ -78,3 +78,27 @@ def counts_by_month(current: DataFrame, rules: Sequence[tuple[str, Column]] | No
         F.count_if(ok).alias("valid_rows"),
         F.count_distinct(rejected_row).alias("rejected_rows"),
     ).withColumn("valid_share", F.col("valid_rows") / F.col("raw_rows"))
+
+
+def rule_failures_by_month(current: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
+    """Per source month and rule: rows failing the rule, the month's rows, and the failing share.
+
+    One grouped aggregation over the current rows (one row per month comes out of it),
+    then one row per rule through an ``inline`` of the per-month counts.
+    """
+    rules = trip_rules() if rules is None else rules
+    wide = current.groupBy("source_month").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(~passes(cond)).alias(f"c{i}") for i, (_, cond) in enumerate(rules)],
+    )
+    entries = [
+        F.struct(F.lit(name).alias("rule"), F.col(f"c{i}").cast("bigint").alias("failed_rows"))
+        for i, (name, _) in enumerate(rules)
+    ]
+    return wide.select("source_month", F.col("_rows").alias("raw_rows"), F.inline(F.array(*entries))).select(
+        "source_month",
+        "rule",
+        "failed_rows",
+        "raw_rows",
+        (F.col("failed_rows") / F.col("raw_rows")).alias("failed_share"),
+    )
