@@ -5,6 +5,9 @@ construction and are broadcast directly by their builders' callers. Tables that
 input data (the zone lookup, the delivery manifest) are counted first, reading at most
 ``max_rows + 1`` rows; above the bound the plain DataFrame is returned and Spark chooses
 the join strategy (adaptive execution can still switch to a broadcast at run time).
+
+A check is remembered for the exact input files it read (path, length and modification
+time) and the same plan, so repeated queries over unchanged files do not count again.
 """
 
 from __future__ import annotations
@@ -12,10 +15,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_proven: dict[tuple, bool] = {}
+
+
+def _file_versions(df: DataFrame) -> tuple | None:
+    """(path, length, modification time) of every input file, or None if not file-based."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    versions = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        versions.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(versions)
+
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    versions = _file_versions(df)
+    key = (df.semanticHash(), versions, max_rows) if versions is not None else None
+    if key is not None and key in _proven:
+        return _proven[key]
+    result = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _proven[key] = result
+    return result
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

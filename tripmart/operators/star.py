@@ -152,3 +152,20 @@ def enriched_trips(star: Star) -> DataFrame:
         "rate_description",
     ]
     return out.select(*fact_cols, *extra)
+
+
+def read_star(spark, root: str) -> Star:
+    """The star of the newest published warehouse run under ``root`` (see plans.warehouse)."""
+    from tripmart.sources.warehouse import read_warehouse
+
+    def table(name: str) -> DataFrame:
+        return read_warehouse(spark, root, name)
+
+    return Star(
+        facts=table("fact_trips"),
+        zones=bounded_broadcast(table("dim_zones"), MAX_BROADCAST_ZONES),
+        dates=F.broadcast(table("dim_date")),
+        times=F.broadcast(table("dim_time")),
+        payments=F.broadcast(table("dim_payment_types")),
+        rates=F.broadcast(table("dim_rate_codes")),
+    )
