@@ -134,3 +134,22 @@ def test_feature_vectors_match_one_hot_positions(spark, trips, data_root):
             assert sum(block) == 0.0
         else:
             assert block[p["hot_position"]] == 1.0 and sum(block) == 1.0
+
+
+def test_error_by_month_matches_brute_force(small_model):
+    import math
+
+    predictions = fm.predict_fares(small_model.model, small_model.test)
+    month = F.date_format("tpep_pickup_datetime", "yyyy-MM")
+    got = {r["pickup_month"]: r for r in fm.error_by_group(predictions, month, "pickup_month", small_model.train_mean).collect()}
+    pdf = predictions.select(month.alias("m"), "total_amount", "prediction").toPandas()
+    assert sum(r["test_trips"] for r in got.values()) == small_model.test_rows
+    for m, part in pdf.groupby("m"):
+        residual = part["total_amount"] - part["prediction"]
+        row = got[m]
+        assert row["test_trips"] == len(part)
+        assert math.isclose(row["mean_residual"], residual.mean(), rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(row["rmse"], math.sqrt((residual**2).mean()), rel_tol=1e-9)
+        baseline = part["total_amount"] - small_model.train_mean
+        assert math.isclose(row["baseline_rmse"], math.sqrt((baseline**2).mean()), rel_tol=1e-9)
+        assert row["rmse"] >= abs(row["mean_residual"])

@@ -18,6 +18,15 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def final_plan_of(df) -> str:
+    """The adaptive plan Spark actually ran: execute, then keep only the final plan's text."""
+    df.collect()
+    plan = plan_of(df)
+    assert "isFinalPlan=true" in plan
+    final = plan.split("== Final Plan ==", 1)[-1]
+    return final.split("== Initial Plan ==", 1)[0]
+
+
 def test_report_joins_are_broadcast_and_stay_in_the_jvm(spark, tiny):
     star = star_from_tables(TripTables(spark, tiny))
     for report in (
@@ -26,7 +35,7 @@ def test_report_joins_are_broadcast_and_stay_in_the_jvm(spark, tiny):
         reports.kpi_grid(star),
         reports.dashboard_snapshot(star),
     ):
-        plan = plan_of(report)
+        plan = final_plan_of(report)
         assert "BroadcastHashJoin" in plan
         assert "SortMergeJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

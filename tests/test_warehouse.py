@@ -221,3 +221,24 @@ def test_fact_keys_match_sql(spark, odd):
     want = Counter(con.execute(with_ctes(FACTS_CTE, "SELECT pickup_date_key, pickup_time_key, dropoff_date_key, dropoff_time_key FROM facts")).fetchall())
     got = _bag(facts, ["pickup_date_key", "pickup_time_key", "dropoff_date_key", "dropoff_time_key"])
     assert got == want
+
+
+def test_zone_pair_top_breaks_revenue_ties_by_ids(spark, tiny):
+    from tripmart.operators.star import build_star
+    from tripmart.schemas import FACT_SCHEMA
+
+    # Made-up fact rows: pairs (3, 4) and (2, 9) tie on revenue 30, (7, 7) earns most,
+    # (5, 6) has no amount and so no revenue.
+    pairs = [(3, 4, 10.0), (3, 4, 20.0), (2, 9, 30.0), (7, 7, 50.0), (5, 6, None)]
+    template = {f.name: None for f in FACT_SCHEMA.fields}
+    template.update(vendor_id=1, pickup_date_key=20251103, pickup_time_key=930, payment_type_id=1, rate_code_id=1)
+    rows = [
+        tuple({**template, "pickup_location_id": pu, "dropoff_location_id": do, "total_amount": amount}[f.name] for f in FACT_SCHEMA.fields)
+        for pu, do, amount in pairs
+    ]
+    star = build_star(spark.createDataFrame(rows, FACT_SCHEMA), TripTables(spark, tiny).zone_lookup())
+    got = [
+        (r["rank"], r["pickup_location_id"], r["dropoff_location_id"], r["trips"])
+        for r in reports.zone_pair_revenue_top(star, top=3).collect()
+    ]
+    assert got == [(1, 7, 7, 1), (2, 2, 9, 1), (3, 3, 4, 2)]

@@ -126,6 +126,7 @@ class TrainedFareModel:
     rmse: float
     baseline_rmse: float
     test: DataFrame
+    train_mean: float | None = None
 
 
 def train_fare_model(
@@ -158,7 +159,23 @@ def train_fare_model(
         F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(F.col(LABEL) - F.lit(train_mean), 2))).alias("baseline_rmse"),
     ).first()
-    return TrainedFareModel(model, train_rows, test_rows, evaluation["rmse"], evaluation["baseline_rmse"], test)
+    return TrainedFareModel(model, train_rows, test_rows, evaluation["rmse"], evaluation["baseline_rmse"], test, train_mean)
+
+
+def error_by_group(predictions: DataFrame, group: F.Column, group_name: str, train_mean: float | None) -> DataFrame:
+    """Per group of scored rows: rows, mean residual (label - prediction), RMSE, and the
+    RMSE of predicting the training mean, so a group's error can be judged against it.
+
+    One grouped aggregation of three sums per group, combined map-side.
+    """
+    residual = F.col(LABEL) - F.col("prediction")
+    baseline = F.col(LABEL) - F.lit(train_mean).cast("double")
+    return predictions.groupBy(group.alias(group_name)).agg(
+        F.count(F.lit(1)).alias("test_trips"),
+        F.avg(residual).alias("mean_residual"),
+        F.sqrt(F.avg(F.pow(residual, 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(baseline, 2))).alias("baseline_rmse"),
+    )
 
 
 def save_model(model: PipelineModel, uri: str) -> None:

@@ -150,9 +150,10 @@ def kpi_grid(star: Star) -> DataFrame:
         F.sum("distance").alias("total_distance"),
     )
     grid = _choice_grid(star)
-    # The rolled-up figures have at most one row per grid cell, a bounded number.
+    # Both sides hold at most one row per grid cell. No broadcast hint: adaptive
+    # execution sees the real sizes after the roll-up and broadcasts the smaller side.
     joined = grid.join(
-        F.broadcast(rolled.withColumnRenamed("borough_name", "_b").withColumnRenamed("vendor_id", "_v")),
+        rolled.withColumnRenamed("borough_name", "_b").withColumnRenamed("vendor_id", "_v"),
         grid["borough_name"].eqNullSafe(F.col("_b")) & grid["vendor_id"].eqNullSafe(F.col("_v")),
         "left",
     )
@@ -272,6 +273,47 @@ def top_zones_per_borough(star: Star, top: int = 5) -> DataFrame:
     )
 
 
+def zone_pair_revenue_top(star: Star, top: int = 20) -> DataFrame:
+    """The ``top`` pickup-dropoff location pairs by revenue, with trips and zone labels.
+
+    Trips are summed per (pickup, dropoff) location id pair, partial-then-final, so the
+    shuffle carries at most one row per pair per task (at most 265 x 265 pairs however
+    many trips there are). The top ``top`` pairs are taken with an ordered limit (each task
+    keeps its own best ``top``, then one merge), never a full sort; only those rows get
+    their zone names. Ties in revenue are broken by pickup, then dropoff location id.
+    The limit is the feature: a route-planning shortlist.
+    """
+    pairs = star.facts.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    order = [F.col("revenue").desc_nulls_last(), F.col("pickup_location_id").asc(), F.col("dropoff_location_id").asc()]
+    best = pairs.orderBy(*order).limit(top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    pickup = star.zones.select(
+        F.col("location_id").alias("pickup_location_id"),
+        F.col("zone_name").alias("pickup_zone"),
+        F.col("borough_name").alias("pickup_borough"),
+    )
+    dropoff = star.zones.select(
+        F.col("location_id").alias("dropoff_location_id"),
+        F.col("zone_name").alias("dropoff_zone"),
+        F.col("borough_name").alias("dropoff_borough"),
+    )
+    named = ranked.join(pickup, "pickup_location_id", "left").join(dropoff, "dropoff_location_id", "left")
+    return named.select(
+        "rank",
+        "pickup_location_id",
+        "dropoff_location_id",
+        "pickup_zone",
+        "pickup_borough",
+        "dropoff_zone",
+        "dropoff_borough",
+        "trips",
+        "revenue",
+        (F.col("revenue") / F.col("trips")).alias("avg_profit"),
+    ).orderBy("rank")
+
+
 def approx_distinct_zone_pairs(star: Star, rsd: float = 0.01) -> DataFrame:
     """Exact trips and a HyperLogLog++ estimate of distinct (pickup, dropoff) zone pairs per date."""
     return star.facts.groupBy(date_of_key("pickup_date_key").alias("pickup_date")).agg(

@@ -139,6 +139,18 @@ def fare_residuals_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fare_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the fare model per pickup month, beside the error of the training mean.
+
+    A month whose RMSE stands out against the others, or comes near its own baseline,
+    is one the model fits badly (a tariff change, a bad delivery); ordered by month.
+    """
+    trained = trained_model(spark, data_dir)
+    predictions = fm.predict_fares(trained.model, trained.test)
+    month = F.date_format(F.col("tpep_pickup_datetime"), "yyyy-MM")
+    return fm.error_by_group(predictions, month, "pickup_month", trained.train_mean).orderBy("pickup_month")
+
+
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.category_indexes(_valid_with_time(spark, data_dir))
 

@@ -345,6 +345,34 @@ ENRICHED_TRIPS_SQL = with_ctes(
 )
 
 
+def zone_pair_revenue_top(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The twenty pickup-dropoff zone pairs earning the most, for route planning."""
+    return reports.zone_pair_revenue_top(_star(spark, data_dir), top)
+
+
+ZONE_PAIR_REVENUE_TOP_SQL = with_ctes(
+    FACTS_CTE
+    + ","
+    + DIMENSIONS_CTE
+    + """,
+pairs AS (
+  SELECT pickup_location_id, dropoff_location_id, count(*) AS trips, sum(total_amount) AS revenue
+  FROM facts GROUP BY pickup_location_id, dropoff_location_id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, pickup_location_id, dropoff_location_id) AS INTEGER) AS rank
+  FROM pairs
+)""",
+    """SELECT r.rank, r.pickup_location_id, r.dropoff_location_id, p.zone_name AS pickup_zone, p.borough_name AS pickup_borough,
+          d.zone_name AS dropoff_zone, d.borough_name AS dropoff_borough, r.trips, r.revenue, r.revenue / r.trips AS avg_profit
+   FROM ranked r
+   LEFT JOIN dim_zones p ON r.pickup_location_id = p.location_id
+   LEFT JOIN dim_zones d ON r.dropoff_location_id = d.location_id
+   WHERE r.rank <= 20
+   ORDER BY r.rank""",
+)
+
+
 def approx_distinct_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_zone_pairs(_star(spark, data_dir))
 
