@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.rules import request_audit_checks
 from tripmart.operators.quality import audit_trips, raise_on_violations
+from tripmart.session import ensure_checkpoint_dir
 
 CATEGORICAL = ["RatecodeID", "payment_type", "PULocationID", "DOLocationID", "pickup_hour", "pickup_dayofweek"]
 NUMERIC = ["passenger_count", "trip_distance", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
@@ -143,6 +144,9 @@ def train_fare_model(
     the first non-zero check. The split is materialised once (cached) so the trees, the
     counts and the evaluation all see the same assignment.
     """
+    # Boosting checkpoints its running predictions every ten trees when a checkpoint
+    # folder is set, which keeps the lineage short enough to recompute a lost executor's work.
+    ensure_checkpoint_dir(valid_with_time.sparkSession)
     if strict_audit:
         raise_on_violations(audit_trips(valid_with_time), ["check_name"], "invalid_rows", order_col="check_no")
     split = spread(train_test_split(valid_with_time, seed=seed)).persist()
@@ -260,7 +264,12 @@ def category_indexes(valid_with_time: DataFrame) -> DataFrame:
 
 
 def one_hot_positions(prepared_requests: DataFrame, indexes: DataFrame) -> DataFrame:
-    """(request_id, feature, value, block_size, hot_position) per request and categorical input."""
+    """(request_id, feature, value, block_size, hot_position) per request and categorical input.
+
+    ``indexes`` holds one row per category value seen in valid trips; the validation
+    rules bound those values (rate and payment codes 1-6, locations 1-265, hours 0-23,
+    weekdays 1-7), so the table has at most 573 rows and is broadcast.
+    """
     sizes = indexes.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("block_size"))
     per_feature = prepared_requests.select(
         "request_id",

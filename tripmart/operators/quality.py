@@ -13,11 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import request_audit_checks, trip_audit_checks
-from tripmart.operators.star import Star
+from tripmart.functions.sizing import bounded_broadcast
+from tripmart.operators.star import MAX_BROADCAST_ZONES, Star
 from tripmart.operators.validate import unpivot_counts
 from tripmart.schemas import FOREIGN_KEYS, NOT_NULL_COLUMNS, PRIMARY_KEYS, TEXT_LIMITS, TRIP_COLUMNS
 
 
+# Rows of the (old, new) delivery pair list that may be broadcast: two per monthly file.
+MAX_BROADCAST_PAIRS = 200_000
+
+
 class AuditFailure(ValueError):
     """A strict audit found violations."""
 
@@ -58,14 +63,17 @@ def audit_requests(df: DataFrame) -> DataFrame:
 def audit_foreign_keys(star: Star) -> DataFrame:
     """(fk_column, orphan_rows): non-null fact keys absent from their dimension.
 
-    Each dimension key set is broadcast (dimensions are bounded) and marked on the facts
-    by a left join; one aggregation counts the orphans of all eight keys.
+    Each dimension key set is broadcast and marked on the facts by a left join; one
+    aggregation counts the orphans of all eight keys. Calendar, clock and code keys are
+    bounded by construction; zone keys come from input data and are broadcast only after
+    a row-count check (above it, Spark picks the join strategy at run time).
     """
     facts = star.facts
     flags = []
     for i, (column, table, key) in enumerate(FOREIGN_KEYS):
         keys = star.table(table).select(F.col(key).alias(f"_k{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-        facts = facts.join(F.broadcast(keys), facts[column] == F.col(f"_k{i}"), "left")
+        keys = bounded_broadcast(keys, MAX_BROADCAST_ZONES) if table == "dim_zones" else F.broadcast(keys)
+        facts = facts.join(keys, facts[column] == F.col(f"_k{i}"), "left")
         flags.append(F.count_if(F.col(column).isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"c{i}"))
     wide = facts.agg(*flags)
     return unpivot_counts(wide, [c for c, _, _ in FOREIGN_KEYS], "fk_column", "orphan_rows")
@@ -197,7 +205,10 @@ def delivery_changes(raw_with_month: DataFrame, pairs: DataFrame) -> DataFrame:
             F.col("new_delivery_id").alias("delivery_id"), "source_month", "old_delivery_id", "new_delivery_id", F.lit(1).alias("_side")
         )
     )
-    tagged = raw_with_month.select("delivery_id", *TRIP_COLUMNS).join(F.broadcast(membership), "delivery_id")
+    # Two rows per superseded delivery: broadcast after a row-count check on the pair list.
+    tagged = raw_with_month.select("delivery_id", *TRIP_COLUMNS).join(
+        bounded_broadcast(membership, MAX_BROADCAST_PAIRS), "delivery_id"
+    )
     copies = tagged.groupBy("source_month", "old_delivery_id", "new_delivery_id", *TRIP_COLUMNS).agg(
         F.count_if(F.col("_side") < 0).alias("_old"), F.count_if(F.col("_side") > 0).alias("_new")
     )

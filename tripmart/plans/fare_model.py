@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.functions.sizing import bounded_broadcast
 from tripmart.operators import fare_model as fm
+from tripmart.operators.star import MAX_BROADCAST_ZONES
 from tripmart.operators.dimensions import dim_zones
 from tripmart.operators.validate import valid_trips
 from tripmart.plans.sql_parts import VALID_TRIPS_CTE, with_ctes
@@ -129,7 +131,7 @@ def fare_model_feature_importance(spark: SparkSession, data_dir: str) -> DataFra
 def fare_residuals_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = trained_model(spark, data_dir)
     predictions = fm.predict_fares(trained.model, trained.test)
-    zones = F.broadcast(dim_zones(TripTables(spark, data_dir).zone_lookup()))
+    zones = bounded_broadcast(dim_zones(TripTables(spark, data_dir).zone_lookup()), MAX_BROADCAST_ZONES)
     joined = predictions.join(zones, predictions["PULocationID"] == zones["location_id"])
     residual = F.col("total_amount") - F.col("prediction")
     return joined.groupBy("borough_name").agg(

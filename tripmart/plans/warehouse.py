@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from tripmart.operators import dimensions
 from tripmart.operators.facts import assign_trip_ids, fact_trips
 from tripmart.operators.quality import strict_star_audit
-from tripmart.operators.star import Star
+from tripmart.functions.sizing import bounded_broadcast
+from tripmart.operators.star import MAX_BROADCAST_ZONES, Star
 from tripmart.operators.validate import ingest_counts, valid_trips
 from tripmart.plans.sql_parts import CURRENT_TRIPS_CTE, TRIP_COLUMN_LIST, VALID_CONDITION, VALID_TRIPS_CTE, with_ctes
 from tripmart.schemas import FACT_COLUMNS, FACT_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
@@ -291,7 +292,7 @@ def refresh_warehouse_at(tables: TripTables, root: str, skip_ml: bool = True, mo
 
     star = Star(
         facts=spark.read.parquet(path_of("fact_trips")),
-        zones=F.broadcast(spark.read.parquet(path_of("dim_zones"))),
+        zones=bounded_broadcast(spark.read.parquet(path_of("dim_zones")), MAX_BROADCAST_ZONES),
         dates=F.broadcast(spark.read.parquet(path_of("dim_date"))),
         times=F.broadcast(spark.read.parquet(path_of("dim_time"))),
         payments=F.broadcast(spark.read.parquet(path_of("dim_payment_types"))),
