@@ -242,3 +242,33 @@ def test_zone_pair_top_breaks_revenue_ties_by_ids(spark, tiny):
         for r in reports.zone_pair_revenue_top(star, top=3).collect()
     ]
     assert got == [(1, 7, 7, 1), (2, 2, 9, 1), (3, 3, 4, 2)]
+
+
+def test_airport_directions_cover_every_trip_once(spark):
+    from tripmart.schemas import FACT_SCHEMA
+
+    # Made-up zones: 1 and 2 are airports, 3 is not, 4 has no service class, 9 is missing.
+    lookup = spark.createDataFrame(
+        [(1, "B", "Field", "Airports"), (2, "B", "Terminal", "Airports"), (3, "B", "Town", "Core Zone"), (4, "B", "Edge", None)],
+        "LocationID int, Borough string, Zone string, service_zone string",
+    )
+    trips = [(1, 3, 20251101), (3, 2, 20251101), (1, 2, 20251101), (3, 4, 20251101), (9, 1, 20251001), (4, 9, 20251001)]
+    template = {f.name: None for f in FACT_SCHEMA.fields}
+    rows = [
+        tuple({**template, "pickup_location_id": pu, "dropoff_location_id": do, "pickup_date_key": d, "total_amount": 10.0}[f.name]
+              for f in FACT_SCHEMA.fields)
+        for pu, do, d in trips
+    ]
+    facts = spark.createDataFrame(rows, FACT_SCHEMA)
+    got = {
+        (r["pickup_month"], r["direction"]): r["trips"]
+        for r in reports.airport_trips_by_month(facts, reports.airport_location_ids(lookup)).collect()
+    }
+    assert got == {
+        ("2025-11", "from_airport"): 1,
+        ("2025-11", "to_airport"): 1,
+        ("2025-11", "between_airports"): 1,
+        ("2025-11", "other"): 1,
+        ("2025-10", "to_airport"): 1,
+        ("2025-10", "other"): 1,
+    }

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import date_of_key
+from tripmart.functions.sizing import bounded_broadcast
 from tripmart.session import ensure_checkpoint_dir
 from tripmart.operators.star import (
+    MAX_BROADCAST_ZONES,
     Star,
     join_payment_type,
     join_pickup_date,
@@ -314,6 +316,46 @@ def zone_pair_revenue_top(star: Star, top: int = 20) -> DataFrame:
     ).orderBy("rank")
 
 
+def airport_location_ids(lookup: DataFrame, service_class: str = "Airports") -> DataFrame:
+    """(location_id, is_airport): every zone of the lookup, flagged when its service class is airport."""
+    return lookup.select(
+        F.col("LocationID").cast("int").alias("location_id"),
+        F.coalesce(F.col("service_zone") == F.lit(service_class), F.lit(False)).alias("is_airport"),
+    )
+
+
+def airport_trips_by_month(facts: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per pickup month and direction: trips, revenue, mean distance and airport fees.
+
+    ``airports`` is (location_id, is_airport) for every zone. Each trip gets exactly one
+    direction: 'from_airport' (pickup at an airport only), 'to_airport' (dropoff only),
+    'between_airports' (both) or 'other' (neither, or a zone missing from the lookup),
+    so the trips of a month add up to its fact rows. The zone flags are broadcast (one
+    row per zone, size-checked) twice, once per trip end, and the aggregation combines
+    map-side, so the airport zones' large share of trips never meets in one task.
+    """
+    flags = bounded_broadcast(airports, MAX_BROADCAST_ZONES)
+    pickup = flags.select(F.col("location_id").alias("pickup_location_id"), F.col("is_airport").alias("_pu_air"))
+    dropoff = flags.select(F.col("location_id").alias("dropoff_location_id"), F.col("is_airport").alias("_do_air"))
+    joined = facts.join(pickup, "pickup_location_id", "left").join(dropoff, "dropoff_location_id", "left")
+    pu, do = F.coalesce(F.col("_pu_air"), F.lit(False)), F.coalesce(F.col("_do_air"), F.lit(False))
+    direction = (
+        F.when(pu & do, F.lit("between_airports"))
+        .when(pu, F.lit("from_airport"))
+        .when(do, F.lit("to_airport"))
+        .otherwise(F.lit("other"))
+    )
+    key = F.col("pickup_date_key")
+    month = F.format_string("%04d-%02d", F.floor(key / 10000).cast("int"), (F.floor(key / 100) % 100).cast("int"))
+    return joined.groupBy(month.alias("pickup_month"), direction.alias("direction")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.sum("airport_fee").alias("airport_fee_total"),
+        F.count_if(F.col("airport_fee").isNull()).alias("airport_fee_missing"),
+    )
+
+
 def approx_distinct_zone_pairs(star: Star, rsd: float = 0.01) -> DataFrame:
     """Exact trips and a HyperLogLog++ estimate of distinct (pickup, dropoff) zone pairs per date."""
     return star.facts.groupBy(date_of_key("pickup_date_key").alias("pickup_date")).agg(

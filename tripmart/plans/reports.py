@@ -373,6 +373,34 @@ ranked AS (
 )
 
 
+def airport_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport traffic per pickup month: trips from, to and between airports, and the rest."""
+    tables = TripTables(spark, data_dir)
+    facts = _star(spark, data_dir).facts
+    return reports.airport_trips_by_month(facts, reports.airport_location_ids(tables.zone_lookup()))
+
+
+AIRPORT_TRIPS_BY_MONTH_SQL = with_ctes(
+    FACTS_CTE
+    + """,
+airports AS (
+  SELECT CAST(LocationID AS INTEGER) AS location_id, coalesce(service_zone = 'Airports', false) AS is_airport FROM zone_lookup
+),
+flagged AS (
+  SELECT f.*, coalesce(p.is_airport, false) AS pu_air, coalesce(d.is_airport, false) AS do_air
+  FROM facts f
+  LEFT JOIN airports p ON f.pickup_location_id = p.location_id
+  LEFT JOIN airports d ON f.dropoff_location_id = d.location_id
+)""",
+    """SELECT printf('%04d-%02d', pickup_date_key // 10000, (pickup_date_key // 100) % 100) AS pickup_month,
+          CASE WHEN pu_air AND do_air THEN 'between_airports' WHEN pu_air THEN 'from_airport'
+               WHEN do_air THEN 'to_airport' ELSE 'other' END AS direction,
+          count(*) AS trips, sum(total_amount) AS revenue, avg(trip_distance) AS avg_distance,
+          sum(airport_fee) AS airport_fee_total, count(*) FILTER (WHERE airport_fee IS NULL) AS airport_fee_missing
+   FROM flagged GROUP BY 1, 2""",
+)
+
+
 def approx_distinct_zone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_zone_pairs(_star(spark, data_dir))
 
