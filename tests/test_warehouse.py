@@ -43,6 +43,23 @@ def test_trip_ids_over_many_partitions(spark, tiny):
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_trip_ids_over_split_scan_without_copy(spark, sf001):
+    """A filtered scan split into many small partitions is numbered without materialising."""
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        raw = TripTables(spark, sf001).raw()
+        delivery = raw.select("delivery_id").distinct().orderBy("delivery_id").first()[0]
+        facts = fact_trips(valid_trips(raw.where(F.col("delivery_id") == delivery)))
+        assert facts.rdd.getNumPartitions() > 1
+        numbered = assign_trip_ids(facts, start=1, materialize=False)
+        ids = sorted(r[0] for r in numbered.select("trip_id").collect())
+        assert ids == list(range(1, facts.count() + 1))
+        assert _bag(numbered, FACT_COLUMNS) == _bag(facts, FACT_COLUMNS)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
 def test_append_twice_doubles_rows_and_continues_ids(spark, tiny, scratch):
     target = os.path.join(scratch, "fact_trips")
     tables = TripTables(spark, tiny)

@@ -201,7 +201,9 @@ def load_months(tables: TripTables, target: str) -> None:
             )
             high_water = int(earlier.agg(F.max("trip_id")).first()[0] or 0) if earlier is not None else 0
         rows = tables.raw().where(F.col("delivery_id") == F.lit(delivery_id))
-        facts = assign_trip_ids(fact_trips(valid_trips(rows)), start=high_water + 1)
+        # A filtered scan with projections only (no shuffle, nothing random): both passes of
+        # the numbering see the same rows in the same partitions, so no materialised copy.
+        facts = assign_trip_ids(fact_trips(valid_trips(rows)), start=high_water + 1, materialize=False)
         loaded = Observation(f"loaded_{month}")
         facts = facts.observe(loaded, F.count(F.lit(1)).alias("rows"), F.max("trip_id").alias("max_id"))
         wh.overwrite_partition(facts.withColumn("source_month", F.lit(month)), target, "source_month", month)
