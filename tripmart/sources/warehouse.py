@@ -67,8 +67,37 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     out.write.mode("append").option("batchsize", batch_size).jdbc(url, table, properties=properties or {})
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=properties or {})
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    num_partitions: int = 64,
+) -> DataFrame:
+    """Read a database table; with ``partition_column`` (a numeric key such as trip_id) the read
+    is split into ``num_partitions`` key ranges read in parallel, instead of one task.
+
+    The range bounds come from one MIN/MAX query; they only shape the ranges, so rows outside
+    them (added meanwhile) still land in the first or last range.
+    """
+    props = properties or {}
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds", properties=props
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=int(bounds["lo"]),
+        upperBound=int(bounds["hi"]) + 1,
+        numPartitions=num_partitions,
+        properties=props,
+    )
 
 
 def table_path(root: str, table: str) -> str:
