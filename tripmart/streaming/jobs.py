@@ -30,7 +30,12 @@ from tripmart.schemas import FACT_COLUMNS, RAW_TRIP_SCHEMA, REQUEST_SCHEMA, TRIP
 from tripmart.session import job_dir
 
 
-def trip_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+# Files per micro-batch: a feed drops a month as many part files, and each batch has fixed
+# costs (planning, a commit, rewriting the running tables), so batches take many files.
+FILES_PER_BATCH = 100
+
+
+def trip_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw trip records arriving as Parquet files in ``source``, with the declared schema."""
     return (
         spark.readStream.schema(RAW_TRIP_SCHEMA)
@@ -40,7 +45,7 @@ def trip_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files
     )
 
 
-def request_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def request_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("pathGlobFilter", glob)
