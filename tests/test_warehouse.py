@@ -289,3 +289,23 @@ def test_airport_directions_cover_every_trip_once(spark):
         ("2025-10", "to_airport"): 1,
         ("2025-10", "other"): 1,
     }
+
+
+def test_fact_table_is_split_by_pickup_month_and_ranges_prune(spark, tiny, scratch):
+    import io
+    from contextlib import redirect_stdout
+
+    run = warehouse.refresh_warehouse_at(TripTables(spark, tiny), scratch)
+    folder = wh.run_path(scratch, run, "fact_trips")
+    months = sorted(name for name in os.listdir(folder) if name.startswith("pickup_month="))
+    facts = wh.read_warehouse(spark, scratch, "fact_trips")
+    assert months == [f"pickup_month={m}" for m in sorted({r[0] // 100 for r in facts.select("pickup_date_key").collect()})]
+
+    ranged = wh.fact_rows_between(facts, 20251015, 20251110)
+    want = facts.where(F.col("pickup_date_key").between(20251015, 20251110))
+    assert _bag(ranged, ["trip_id"] + FACT_COLUMNS) == _bag(want, ["trip_id"] + FACT_COLUMNS)
+    out = io.StringIO()
+    with redirect_stdout(out):
+        ranged.explain("formatted")
+    scan = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert scan and "pickup_month" in scan[0]

@@ -286,10 +286,7 @@ def refresh_warehouse_at(tables: TripTables, root: str, skip_ml: bool = True, mo
     wh.write_validated(valid_trips(read_raw_zone(spark, raw_zone)), path_of("validated_trips"))
     validated = spark.read.schema(TRIP_SCHEMA).parquet(path_of("validated_trips"))
     numbered = assign_trip_ids(fact_trips(validated), start=1, materialize=False)
-    # Each task writes its rows ordered by pickup date, so every Parquet row group covers a
-    # narrow date range and date-bounded reports skip row groups by their statistics. The
-    # sort is within partitions (no shuffle) and does not change which row has which id.
-    numbered.sortWithinPartitions("pickup_date_key", "pickup_time_key").write.mode("overwrite").parquet(path_of("fact_trips"))
+    wh.write_fact_table(numbered, path_of("fact_trips"))
     write_dimensions(spark, tables.zone_lookup(), path_of)
 
     star = Star(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.schemas import TRIP_COLUMNS
@@ -61,6 +61,45 @@ def append_by_name(df: DataFrame, target: str, columns: list[str]) -> None:
     df.select(*columns).write.mode("append").parquet(target)
 
 
+# The fact table's folder layout: one partition per pickup month (yyyyMM as int).
+FACT_PARTITION = "pickup_month"
+
+
+def pickup_month_of(date_key: Column) -> Column:
+    """yyyyMM of a yyyyMMdd date key, the fact table's partition value."""
+    return F.floor(date_key / 100).cast("int")
+
+
+def write_fact_table(facts: DataFrame, uri: str) -> None:
+    """Replace the fact table at ``uri``, one folder per pickup month, rows ordered by date.
+
+    Rows are not shuffled for the layout: each task already holds mostly one delivery's
+    month, so it writes one or two files. Inside each task the rows are sorted by month,
+    date and minute, so the writer needs no extra sort and each Parquet row group covers a
+    narrow date range for row-group skipping within a month.
+    """
+    (
+        facts.withColumn(FACT_PARTITION, pickup_month_of(F.col("pickup_date_key")))
+        .sortWithinPartitions(FACT_PARTITION, "pickup_date_key", "pickup_time_key")
+        .write.mode("overwrite")
+        .partitionBy(FACT_PARTITION)
+        .parquet(uri)
+    )
+
+
+def fact_rows_between(facts: DataFrame, first_date_key: int, last_date_key: int) -> DataFrame:
+    """Fact rows picked up between two yyyyMMdd keys, both included.
+
+    The same bound is stated on the partition column too, so a scan of the fact table reads
+    only the month folders in range, and the row groups of those months by their date range.
+    """
+    key = F.col("pickup_date_key")
+    month = F.col(FACT_PARTITION)
+    return facts.where(
+        month.between(first_date_key // 100, last_date_key // 100) & key.between(first_date_key, last_date_key)
+    )
+
+
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 20_000, max_connections: int = 8) -> None:
     """Append ``df`` to a database table over JDBC in batches; connections are capped."""
     out = df.coalesce(max_connections) if df.rdd.getNumPartitions() > max_connections else df
