@@ -309,3 +309,21 @@ def test_fact_table_is_split_by_pickup_month_and_ranges_prune(spark, tiny, scrat
         ranged.explain("formatted")
     scan = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters")]
     assert scan and "pickup_month" in scan[0]
+
+
+def test_refunds_are_told_apart_from_stray_negatives(spark):
+    from tripmart.operators.quality import refunds_by_month
+
+    cols = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount"]
+    # Made-up amounts: a refund (zeros stay zero), a stray negative tip, a refund-like row with
+    # a missing amount (not a refund), an ordinary trip, and a zero-total row (not a refund).
+    rows = [
+        ("2025-11", -12.0, -1.0, -0.5, 0.0, 0.0, -1.0, -14.5),
+        ("2025-11", 12.0, 1.0, 0.5, -2.0, 0.0, 1.0, 12.5),
+        ("2025-11", -12.0, None, -0.5, 0.0, 0.0, -1.0, -13.5),
+        ("2025-10", 12.0, 1.0, 0.5, 2.0, 0.0, 1.0, 16.5),
+        ("2025-10", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0),
+    ]
+    df = spark.createDataFrame(rows, "source_month string, " + ", ".join(f"{c} double" for c in cols))
+    got = {r["source_month"]: tuple(r)[1:] for r in refunds_by_month(df).collect()}
+    assert got == {"2025-11": (3, 1, 2, -14.5), "2025-10": (2, 0, 0, None)}

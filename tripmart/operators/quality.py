@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.rules import request_audit_checks, trip_audit_checks
+from tripmart.functions.rules import CHECKED_AMOUNTS, all_of, any_of, request_audit_checks, trip_audit_checks
 from tripmart.functions.sizing import bounded_broadcast
 from tripmart.operators.star import MAX_BROADCAST_ZONES, Star
 from tripmart.operators.validate import unpivot_counts
@@ -188,6 +188,25 @@ def late_pickups_by_month(current: DataFrame) -> DataFrame:
     )
 
 
+def refunds_by_month(current: DataFrame) -> DataFrame:
+    """Per source month: rows, refunds, rows with a stray negative amount, and the refunded total.
+
+    A refund row has every checked amount present and not positive, with a negative total
+    (a refund negates each amount; zero amounts stay zero). A stray negative row has at least
+    one negative checked amount but is not a refund. Both fail validation; this report tells
+    the two apart. One grouped aggregation, combined map-side.
+    """
+    amounts = [F.col(c) for c in CHECKED_AMOUNTS]
+    refund = F.coalesce(all_of([a <= 0 for a in amounts]) & (F.col("total_amount") < 0), F.lit(False))
+    any_negative = any_of([F.coalesce(a < 0, F.lit(False)) for a in amounts])
+    return current.groupBy("source_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(refund).alias("refund_rows"),
+        F.count_if(any_negative & ~refund).alias("stray_negative_rows"),
+        F.sum(F.when(refund, F.col("total_amount"))).alias("refund_total"),
+    )
+
+
 def delivery_changes(raw_with_month: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rows removed and added between each superseded delivery and its month's current one.
 

@@ -239,6 +239,30 @@ UNKNOWN_LOCATION_IDS_SQL = with_ctes(
 )
 
 
+def refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds and stray negative amounts per delivered month, which validation rejects alike."""
+    return quality.refunds_by_month(_current(spark, data_dir))
+
+
+REFUNDS_BY_MONTH_SQL = with_ctes(
+    CURRENT_TRIPS_CTE
+    + """,
+flagged AS (
+  SELECT *,
+         coalesce(fare_amount <= 0 AND extra <= 0 AND mta_tax <= 0 AND tip_amount <= 0 AND tolls_amount <= 0
+                  AND improvement_surcharge <= 0 AND total_amount <= 0 AND total_amount < 0, false) AS refund,
+         coalesce(fare_amount < 0, false) OR coalesce(extra < 0, false) OR coalesce(mta_tax < 0, false)
+           OR coalesce(tip_amount < 0, false) OR coalesce(tolls_amount < 0, false)
+           OR coalesce(improvement_surcharge < 0, false) OR coalesce(total_amount < 0, false) AS any_negative
+  FROM current_trips
+)""",
+    """SELECT source_month, count(*) AS rows, count(*) FILTER (WHERE refund) AS refund_rows,
+          count(*) FILTER (WHERE any_negative AND NOT refund) AS stray_negative_rows,
+          sum(CASE WHEN refund THEN total_amount END) AS refund_total
+   FROM flagged GROUP BY source_month""",
+)
+
+
 def late_pickups_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_pickups_by_month(_current(spark, data_dir))
 
