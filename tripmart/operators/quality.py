@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.rules import CHECKED_AMOUNTS, all_of, any_of, request_audit_checks, trip_audit_checks
+from tripmart.functions.rules import CHECKED_AMOUNTS, all_of, any_of, is_valid, request_audit_checks, trip_audit_checks
 from tripmart.functions.sizing import bounded_broadcast
 from tripmart.operators.star import MAX_BROADCAST_ZONES, Star
 from tripmart.operators.validate import unpivot_counts
@@ -207,6 +207,28 @@ def refunds_by_month(current: DataFrame) -> DataFrame:
     )
 
 
+def vendor_feed_quality(current: DataFrame) -> DataFrame:
+    """Per delivered month and meter vendor: raw rows, valid rows, rejected share, valid revenue.
+
+    Vendor codes are taken as delivered, so unknown codes and NULL get their own rows: a
+    vendor whose feed goes bad shows up as a jump in its rejected share. One grouped
+    aggregation, combined map-side (a dominant vendor is summed inside each task first).
+    """
+    ok = is_valid()
+    return current.groupBy("source_month", "VendorID").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(ok).alias("valid_rows"),
+        F.sum(F.when(ok, F.col("total_amount"))).alias("valid_revenue"),
+    ).select(
+        "source_month",
+        "VendorID",
+        "raw_rows",
+        "valid_rows",
+        (F.lit(1.0) - F.col("valid_rows") / F.col("raw_rows")).alias("rejected_share"),
+        "valid_revenue",
+    )
+
+
 def delivery_changes(raw_with_month: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rows removed and added between each superseded delivery and its month's current one.
 

@@ -263,6 +263,21 @@ flagged AS (
 )
 
 
+def vendor_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clean each meter vendor's rows are, month by delivered month."""
+    return quality.vendor_feed_quality(_current(spark, data_dir))
+
+
+VENDOR_FEED_QUALITY_SQL = with_ctes(
+    CURRENT_TRIPS_CTE,
+    f"""SELECT source_month, VendorID, count(*) AS raw_rows,
+          count(*) FILTER (WHERE {VALID_CONDITION}) AS valid_rows,
+          1.0 - (count(*) FILTER (WHERE {VALID_CONDITION})) / count(*) AS rejected_share,
+          sum(CASE WHEN {VALID_CONDITION} THEN total_amount END) AS valid_revenue
+   FROM current_trips GROUP BY source_month, VendorID""",
+)
+
+
 def late_pickups_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_pickups_by_month(_current(spark, data_dir))
 
