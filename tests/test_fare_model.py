@@ -153,3 +153,66 @@ def test_error_by_month_matches_brute_force(small_model):
         baseline = part["total_amount"] - small_model.train_mean
         assert math.isclose(row["baseline_rmse"], math.sqrt((baseline**2).mean()), rel_tol=1e-9)
         assert row["rmse"] >= abs(row["mean_residual"])
+
+
+def test_residuals_by_borough_match_brute_force(spark, small_model, data_root):
+    import math
+
+    from tripmart.operators.dimensions import dim_zones
+
+    zones = dim_zones(TripTables(spark, f"{data_root}/sf0.01").zone_lookup())
+    predictions = fm.predict_fares(small_model.model, small_model.test)
+    got = {r["borough_name"]: r for r in fm.residuals_by_borough(predictions, zones).collect()}
+    pdf = predictions.select("PULocationID", "total_amount", "prediction").toPandas()
+    pdf = pdf.merge(zones.toPandas(), left_on="PULocationID", right_on="location_id")
+    assert sum(r["test_trips"] for r in got.values()) == small_model.test_rows
+    for borough, part in pdf.groupby("borough_name"):
+        residual = part["total_amount"] - part["prediction"]
+        row = got[borough]
+        assert row["test_trips"] == len(part)
+        assert math.isclose(row["mean_residual"], residual.mean(), rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(row["rmse"], math.sqrt((residual**2).mean()), rel_tol=1e-9)
+        assert row["rmse"] >= abs(row["mean_residual"])
+
+
+def test_feature_importance_covers_every_slot(small_model):
+    slots = fm.feature_importance(small_model.model)
+    size = small_model.model.stages[-1].numFeatures
+    assert [s[0] for s in slots] == list(range(size))
+    assert [s[1] for s in slots[:5]] == fm.NUMERIC
+    assert abs(sum(s[2] for s in slots) - 1.0) < 1e-9
+    assert all(s[2] >= 0 for s in slots)
+
+
+def test_streamed_scoring_equals_batch_and_survives_restart(spark, small_model, scratch):
+    from tripmart.streaming import jobs
+
+    model_path = os.path.join(scratch, "model")
+    fm.save_model(small_model.model, model_path)
+    source, output, checkpoint = (os.path.join(scratch, d) for d in ("landing", "scored", "checkpoint"))
+    # Made-up form submissions: good requests (one with its optional codes given) and one
+    # with distance 0, which is rejected.
+    rows = [
+        (1, 1.0, 2.5, 9, 2, 1, 138, 236, None, None),
+        (2, 2.0, 0.0, 9, 2, 1, 138, 236, None, None),
+        (3, 1.0, 7.0, 18, 6, 2, 132, 230, 2, 1),
+        (4, 1.0, 3.0, 12, 4, 2, 265, 48, None, None),
+    ]
+    requests = spark.createDataFrame([(r[0], None, "session-1", *r[1:]) for r in rows], REQUEST_SCHEMA)
+    requests.where("request_id <= 2").write.parquet(os.path.join(source, "part-a"))
+
+    def run() -> None:
+        stream = jobs.request_stream(spark, os.path.join(source, "*"))
+        query = jobs.start_request_scoring(stream, model_path, output, checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    run()
+    requests.where("request_id > 2").write.parquet(os.path.join(source, "part-b"))
+    run()
+    run()  # a restart with nothing new adds nothing
+    got = sorted(tuple(r) for r in spark.read.parquet(output).select("request_id", "rejected_check", "prediction").collect())
+    want = sorted(tuple(r) for r in fm.score_requests(fm.load_model(model_path), requests).collect())
+    assert got == want
+    assert [g[0] for g in got] == [1, 2, 3, 4]
+    assert [g[1] for g in got] == [None, "distance", None, None]

@@ -327,3 +327,35 @@ def test_refunds_are_told_apart_from_stray_negatives(spark):
     df = spark.createDataFrame(rows, "source_month string, " + ", ".join(f"{c} double" for c in cols))
     got = {r["source_month"]: tuple(r)[1:] for r in refunds_by_month(df).collect()}
     assert got == {"2025-11": (3, 1, 2, -14.5), "2025-10": (2, 0, 0, None)}
+
+
+def test_preview_rows_are_valid_rows(spark, tiny, odd):
+    from tripmart.plans import validation
+
+    for data_dir, n in ((tiny, 5), (odd, 3), (tiny, 10**9)):
+        shown = validation.preview_rows(spark, data_dir, n)
+        valid = valid_trips(TripTables(spark, data_dir).current())
+        assert shown.columns == TRIP_COLUMNS
+        shown_bag, valid_bag = _bag(shown, TRIP_COLUMNS), _bag(valid, TRIP_COLUMNS)
+        assert sum(shown_bag.values()) == min(n, sum(valid_bag.values()))
+        assert all(valid_bag[row] >= copies for row, copies in shown_bag.items())
+
+
+def test_primary_key_audit_counts_repeated_and_missing_keys(spark, tiny):
+    from tripmart.operators.quality import audit_primary_keys
+    from tripmart.operators.star import build_star
+
+    facts = fact_trips(valid_trips(TripTables(spark, tiny).current()))
+    numbered = assign_trip_ids(facts)
+    clean = build_star(numbered, TripTables(spark, tiny).zone_lookup())
+    assert {r["table_name"]: r["bad_rows"] for r in audit_primary_keys(clean).collect()} == {
+        t: 0 for t in ("fact_trips", "dim_zones", "dim_date", "dim_time", "dim_payment_types", "dim_rate_codes")
+    }
+    # Damage the ids: trip 1 appears three times and trip 2 loses its id.
+    damaged_ids = numbered.withColumn(
+        "trip_id",
+        F.when(F.col("trip_id").isin(3, 4), F.lit(1)).when(F.col("trip_id") == 2, F.lit(None)).otherwise(F.col("trip_id")),
+    )
+    damaged = build_star(damaged_ids, TripTables(spark, tiny).zone_lookup())
+    got = {r["table_name"]: r["bad_rows"] for r in audit_primary_keys(damaged).collect()}
+    assert got["fact_trips"] == 3 and got["dim_zones"] == 0

@@ -166,20 +166,28 @@ def train_fare_model(
     return TrainedFareModel(model, train_rows, test_rows, evaluation["rmse"], evaluation["baseline_rmse"], test, train_mean)
 
 
-def error_by_group(predictions: DataFrame, group: F.Column, group_name: str, train_mean: float | None) -> DataFrame:
-    """Per group of scored rows: rows, mean residual (label - prediction), RMSE, and the
-    RMSE of predicting the training mean, so a group's error can be judged against it.
+def error_by_group(predictions: DataFrame, group: F.Column, group_name: str, train_mean: float | None = None) -> DataFrame:
+    """Per group of scored rows: rows, mean residual (label - prediction) and RMSE; given the
+    training mean, also the RMSE of predicting it, so a group's error can be judged against it.
 
-    One grouped aggregation of three sums per group, combined map-side.
+    One grouped aggregation of a few sums per group, combined map-side.
     """
     residual = F.col(LABEL) - F.col("prediction")
-    baseline = F.col(LABEL) - F.lit(train_mean).cast("double")
-    return predictions.groupBy(group.alias(group_name)).agg(
+    figures = [
         F.count(F.lit(1)).alias("test_trips"),
         F.avg(residual).alias("mean_residual"),
         F.sqrt(F.avg(F.pow(residual, 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(baseline, 2))).alias("baseline_rmse"),
-    )
+    ]
+    if train_mean is not None:
+        baseline = F.col(LABEL) - F.lit(float(train_mean))
+        figures.append(F.sqrt(F.avg(F.pow(baseline, 2))).alias("baseline_rmse"))
+    return predictions.groupBy(group.alias(group_name)).agg(*figures)
+
+
+def residuals_by_borough(predictions: DataFrame, zones: DataFrame) -> DataFrame:
+    """Test rows, mean residual and RMSE per pickup borough; ``zones`` is the zone dimension."""
+    pickup = zones.select(F.col("location_id").alias("PULocationID"), "borough_name")
+    return error_by_group(predictions.join(pickup, "PULocationID"), F.col("borough_name"), "borough_name")
 
 
 def save_model(model: PipelineModel, uri: str) -> None:

@@ -132,13 +132,7 @@ def fare_residuals_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = trained_model(spark, data_dir)
     predictions = fm.predict_fares(trained.model, trained.test)
     zones = bounded_broadcast(dim_zones(TripTables(spark, data_dir).zone_lookup()), MAX_BROADCAST_ZONES)
-    joined = predictions.join(zones, predictions["PULocationID"] == zones["location_id"])
-    residual = F.col("total_amount") - F.col("prediction")
-    return joined.groupBy("borough_name").agg(
-        F.count(F.lit(1)).alias("test_trips"),
-        F.avg(residual).alias("mean_residual"),
-        F.sqrt(F.avg(F.pow(residual, 2))).alias("rmse"),
-    )
+    return fm.residuals_by_borough(predictions, zones)
 
 
 def fare_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
