@@ -359,3 +359,46 @@ def test_primary_key_audit_counts_repeated_and_missing_keys(spark, tiny):
     damaged = build_star(damaged_ids, TripTables(spark, tiny).zone_lookup())
     got = {r["table_name"]: r["bad_rows"] for r in audit_primary_keys(damaged).collect()}
     assert got["fact_trips"] == 3 and got["dim_zones"] == 0
+
+
+def test_mixed_trip_files_are_cast_to_the_declared_schema(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripmart.schemas import RAW_TRIP_SCHEMA
+    from tripmart.sources.trips import scan_mixed_trip_files
+
+    # Made-up trip files: an older layout (counts as double, ids as long, a lower-case fee
+    # name, no CBD fee) and the current one with the declared types.
+    older = pa.table(
+        {
+            "VendorID": pa.array([2], pa.int64()),
+            "passenger_count": pa.array([3.0], pa.float64()),
+            "RateCodeID": pa.array([1.0], pa.float64()),
+            "PULocationID": pa.array([138], pa.int64()),
+            "airport_fee": pa.array([1.75], pa.float64()),
+            "total_amount": pa.array([70.5], pa.float64()),
+            "delivery_id": pa.array([7], pa.int64()),
+        }
+    )
+    newer = pa.table(
+        {
+            "VendorID": pa.array([1], pa.int32()),
+            "passenger_count": pa.array([1], pa.int64()),
+            "RatecodeID": pa.array([2], pa.int64()),
+            "PULocationID": pa.array([132], pa.int32()),
+            "Airport_fee": pa.array([0.0], pa.float64()),
+            "cbd_congestion_fee": pa.array([0.75], pa.float64()),
+            "total_amount": pa.array([55.0], pa.float64()),
+            "delivery_id": pa.array([8], pa.int64()),
+        }
+    )
+    paths = [os.path.join(scratch, "older.parquet"), os.path.join(scratch, "newer.parquet")]
+    pq.write_table(older, paths[0])
+    pq.write_table(newer, paths[1])
+    df = scan_mixed_trip_files(spark, paths)
+    assert df.schema == RAW_TRIP_SCHEMA
+    got = {r["delivery_id"]: r for r in df.collect()}
+    assert (got[7]["VendorID"], got[7]["passenger_count"], got[7]["RatecodeID"], got[7]["Airport_fee"]) == (2, 3, 1, 1.75)
+    assert got[7]["cbd_congestion_fee"] is None and got[7]["tpep_pickup_datetime"] is None
+    assert (got[8]["VendorID"], got[8]["PULocationID"], got[8]["cbd_congestion_fee"]) == (1, 132, 0.75)

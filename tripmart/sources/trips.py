@@ -8,9 +8,12 @@ ignored by validation, loading and reporting.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.functions.sizing import row_count_at_most
 from tripmart.schemas import DELIVERY_SCHEMA, RAW_TRIP_SCHEMA, REQUEST_SCHEMA, TRIP_COLUMNS, ZONE_LOOKUP_SCHEMA
@@ -28,6 +31,44 @@ def scan_trips(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.schema(RAW_TRIP_SCHEMA).parquet(uri)
 
 
+def to_declared_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df``'s columns in ``schema``'s order and types, matched by name ignoring case.
+
+    A declared column the input lacks (a fee added in later years) becomes NULL; input
+    columns the schema does not declare are dropped.
+    """
+    present = {c.lower(): c for c in df.columns}
+    return df.select(
+        *[
+            (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None))
+            .cast(f.dataType)
+            .alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def scan_mixed_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read trip files whose stored column types or names differ between deliveries.
+
+    Monthly feeds change over the years (a count stored as double, an int stored as long,
+    a fee column renamed or missing). Reading such files with one declared schema fails on
+    the first narrowing, so the files are grouped by their stored schema (each footer is
+    read once, no data), each group is read as stored and cast by name to the declared
+    trip schema, and the groups are unioned. Uniform inputs are better read with
+    ``scan_trips``, which needs no footer pass.
+    """
+    groups: dict[tuple, list[str]] = {}
+    for path in paths:
+        stored = spark.read.parquet(path).schema
+        key = tuple((f.name.lower(), f.dataType.simpleString()) for f in stored.fields)
+        groups.setdefault(key, []).append(path)
+    parts = [to_declared_schema(spark.read.parquet(*files), RAW_TRIP_SCHEMA) for files in groups.values()]
+    if not parts:
+        return spark.createDataFrame([], RAW_TRIP_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_deliveries(spark: SparkSession, uri: str) -> DataFrame:
     """The manifest of delivered monthly files."""
     return spark.read.schema(DELIVERY_SCHEMA).parquet(uri)
