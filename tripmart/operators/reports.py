@@ -93,17 +93,23 @@ def averages_by_borough(star: Star) -> DataFrame:
     return sort_by_measure(report, "avg_profit", "borough_name")
 
 
+def _zone_counts(star: Star) -> DataFrame:
+    joined = join_pickup_zone(star.facts, star.zones)
+    return joined.groupBy("zone_name").agg(F.count(F.lit(1)).alias("total_trips"))
+
+
+def _payment_counts(star: Star) -> DataFrame:
+    joined = join_payment_type(star.facts, star.payments)
+    return joined.groupBy("payment_name").agg(F.count(F.lit(1)).alias("total_trips"))
+
+
 def trips_by_zone(star: Star) -> DataFrame:
     """Trips per pickup zone *name*: ids sharing a name are merged."""
-    joined = join_pickup_zone(star.facts, star.zones)
-    report = joined.groupBy("zone_name").agg(F.count(F.lit(1)).alias("total_trips"))
-    return sort_by_measure(report, "total_trips", "zone_name")
+    return sort_by_measure(_zone_counts(star), "total_trips", "zone_name")
 
 
 def trips_by_payment(star: Star) -> DataFrame:
-    joined = join_payment_type(star.facts, star.payments)
-    report = joined.groupBy("payment_name").agg(F.count(F.lit(1)).alias("total_trips"))
-    return sort_by_measure(report, "total_trips", "payment_name")
+    return sort_by_measure(_payment_counts(star), "total_trips", "payment_name")
 
 
 def share_of_total(report: DataFrame, value: str = "total_trips") -> DataFrame:
@@ -117,11 +123,12 @@ def share_of_total(report: DataFrame, value: str = "total_trips") -> DataFrame:
 
 
 def zone_trip_share(star: Star) -> DataFrame:
-    return sort_by_measure(share_of_total(trips_by_zone(star)), "total_trips", "zone_name")
+    """trips_by_zone with each name's percentage; the share is taken before the one sort."""
+    return sort_by_measure(share_of_total(_zone_counts(star)), "total_trips", "zone_name")
 
 
 def payment_trip_share(star: Star) -> DataFrame:
-    return sort_by_measure(share_of_total(trips_by_payment(star)), "total_trips", "payment_name")
+    return sort_by_measure(share_of_total(_payment_counts(star)), "total_trips", "payment_name")
 
 
 def _choice_grid(star: Star) -> DataFrame:
