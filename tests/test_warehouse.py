@@ -402,3 +402,17 @@ def test_mixed_trip_files_are_cast_to_the_declared_schema(spark, scratch):
     assert (got[7]["VendorID"], got[7]["passenger_count"], got[7]["RatecodeID"], got[7]["Airport_fee"]) == (2, 3, 1, 1.75)
     assert got[7]["cbd_congestion_fee"] is None and got[7]["tpep_pickup_datetime"] is None
     assert (got[8]["VendorID"], got[8]["PULocationID"], got[8]["cbd_congestion_fee"]) == (1, 132, 0.75)
+
+
+def test_refresh_with_training_saves_a_model_that_scores(spark, tiny, scratch):
+    from pyspark.ml import PipelineModel
+
+    from tripmart.operators import fare_model as fm
+
+    run = warehouse.refresh_warehouse_at(
+        TripTables(spark, tiny), scratch, skip_ml=False, model_params={"max_iter": 3, "max_depth": 3}
+    )
+    model = PipelineModel.load(os.path.join(scratch, "models", run))
+    scored = fm.predict_fares(model, fm.time_features(spark.read.parquet(wh.run_path(scratch, run, "validated_trips"))))
+    values = [r["prediction"] for r in scored.select("prediction").collect()]
+    assert values and all(math.isfinite(v) for v in values)
