@@ -416,3 +416,20 @@ def test_refresh_with_training_saves_a_model_that_scores(spark, tiny, scratch):
     scored = fm.predict_fares(model, fm.time_features(spark.read.parquet(wh.run_path(scratch, run, "validated_trips"))))
     values = [r["prediction"] for r in scored.select("prediction").collect()]
     assert values and all(math.isfinite(v) for v in values)
+
+
+def test_large_manifest_path_gives_the_same_current_rows(spark, odd, monkeypatch):
+    from tripmart.sources import trips
+
+    tables = TripTables(spark, odd)
+    inline = _bag(tables.current(), [*TRIP_COLUMNS, "delivery_id", "source_month"])
+    monkeypatch.setattr(trips, "MAX_INLINE_DELIVERIES", 0)
+    joined = tables.current()
+    import io
+    from contextlib import redirect_stdout
+
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        joined.explain()
+    assert "BroadcastHashJoin" in plan.getvalue() and "Generate" not in plan.getvalue()
+    assert _bag(joined, [*TRIP_COLUMNS, "delivery_id", "source_month"]) == inline

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _proven: dict[tuple, bool] = {}
+_collected: dict[tuple, list] = {}
 
 
 def _file_versions(df: DataFrame) -> tuple | None:
@@ -49,3 +50,21 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged."""
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def collect_if_small(df: DataFrame, max_rows: int) -> list | None:
+    """``df``'s rows when it holds at most ``max_rows`` of them, else None.
+
+    Reads at most ``max_rows + 1`` rows. Like the row-count check, the result is remembered
+    for the exact input files and plan, so a small lookup derived from stored files is
+    computed once per application while its files stay unchanged.
+    """
+    versions = _file_versions(df)
+    key = (df.semanticHash(), versions, max_rows) if versions is not None else None
+    if key is not None and key in _collected:
+        return _collected[key]
+    rows = df.limit(max_rows + 1).collect()
+    result = rows if len(rows) <= max_rows else None
+    if key is not None:
+        _collected[key] = result
+    return result

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.sizing import row_count_at_most
+from tripmart.functions.sizing import collect_if_small, row_count_at_most
 from tripmart.schemas import DELIVERY_SCHEMA, RAW_TRIP_SCHEMA, REQUEST_SCHEMA, TRIP_COLUMNS, ZONE_LOOKUP_SCHEMA
 
 # Upper bound on manifest rows that may be broadcast: one row per delivered monthly file.
 MAX_BROADCAST_DELIVERIES = 100_000
+# Upper bound on manifest rows handed to Spark as literal arrays (a plan constant).
+MAX_INLINE_DELIVERIES = 10_000
 
 
 def scan_trips(spark: SparkSession, uri: str) -> DataFrame:
@@ -111,15 +113,31 @@ def superseded_deliveries(deliveries: DataFrame) -> DataFrame:
 def with_source_month(raw: DataFrame, deliveries: DataFrame, current_only: bool = True) -> DataFrame:
     """Attach each row's ``source_month``; with ``current_only`` drop rows of superseded deliveries.
 
-    The manifest holds one row per delivered file, so it is broadcast after a size check
-    and the trip rows are never shuffled for this join.
+    The manifest holds one row per delivered file. When it is small (at most
+    ``MAX_INLINE_DELIVERIES`` rows, checked while collecting it) its (delivery_id,
+    source_month) pairs are collected once per application and file version and handed back
+    to Spark as literal arrays: the trip rows meet them in a broadcast join that needs no
+    manifest scan or shuffle, and a ``delivery_id IN (...)`` filter reaches the Parquet scan,
+    so row groups of superseded deliveries are skipped instead of read. A larger manifest is
+    broadcast after a row-count check, or left to Spark above ``MAX_BROADCAST_DELIVERIES``.
     """
     manifest = current_deliveries(deliveries) if current_only else deliveries.select("delivery_id", "source_month")
-    # The bound is checked on the manifest scan itself (one narrow job); the current
-    # deliveries are a subset of it.
-    if row_count_at_most(deliveries, MAX_BROADCAST_DELIVERIES):
-        manifest = F.broadcast(manifest)
-    return raw.join(manifest, "delivery_id", "inner")
+    rows = collect_if_small(manifest, MAX_INLINE_DELIVERIES)
+    if rows is None:
+        if row_count_at_most(deliveries, MAX_BROADCAST_DELIVERIES):
+            manifest = F.broadcast(manifest)
+        return raw.join(manifest, "delivery_id", "inner")
+    pairs = [(int(r["delivery_id"]), r["source_month"]) for r in rows if r["delivery_id"] is not None]
+    ids = [d for d, _ in pairs]
+    lookup = raw.sparkSession.range(1, numPartitions=1).select(
+        F.inline(
+            F.arrays_zip(
+                F.array(*[F.lit(d).cast("bigint") for d in ids]).alias("delivery_id"),
+                F.array(*[F.lit(m).cast("string") for _, m in pairs]).alias("source_month"),
+            )
+        )
+    )
+    return raw.where(F.col("delivery_id").isin(ids)).join(F.broadcast(lookup), "delivery_id", "inner")
 
 
 def current_trips(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
