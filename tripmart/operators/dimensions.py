@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Payment type codes and their labels, as used by the meter feed.
 PAYMENT_TYPES = [
@@ -39,18 +38,24 @@ CALENDAR_START = "2024-01-01"
 CALENDAR_END = "2026-12-31"
 
 
-def dim_payment_types(spark: SparkSession) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField("payment_type_id", T.IntegerType(), False), T.StructField("payment_name", T.StringType(), False)]
+def code_table(spark: SparkSession, rows: list[tuple[int, str]], code: str, label: str) -> DataFrame:
+    """A small (code int, label string) table built inside the JVM: one generated row per pair.
+
+    The pairs become a literal array expanded by ``inline`` over a one-row range, so the
+    table is planned as a constant and broadcasting it needs no Python worker.
+    """
+    pairs = F.array(*[F.struct(F.lit(int(c)).alias(code), F.lit(text).alias(label)) for c, text in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(pairs)).select(
+        F.col(code).cast("int").alias(code), F.col(label).cast("string").alias(label)
     )
-    return spark.createDataFrame(PAYMENT_TYPES, schema).coalesce(1)
+
+
+def dim_payment_types(spark: SparkSession) -> DataFrame:
+    return code_table(spark, PAYMENT_TYPES, "payment_type_id", "payment_name")
 
 
 def dim_rate_codes(spark: SparkSession) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField("rate_code_id", T.IntegerType(), False), T.StructField("rate_description", T.StringType(), False)]
-    )
-    return spark.createDataFrame(RATE_CODES, schema).coalesce(1)
+    return code_table(spark, RATE_CODES, "rate_code_id", "rate_description")
 
 
 def dim_zones(lookup: DataFrame) -> DataFrame:
