@@ -19,7 +19,6 @@ from tripmart.operators.star import Star, build_star
 from tripmart.plans.sql_parts import (
     CURRENT_TRIPS_CTE,
     DIMENSIONS_CTE,
-    FACT_SELECT,
     FACTS_CTE,
     TRIP_COLUMN_LIST,
     VALID_CONDITION,
