@@ -1,6 +1,6 @@
 """Vectorised text primitives over UTF-8 bytes: slices, words, rolling and span hashes.
 
-Texts arrive as Arrow string columns. They are worked on in slices of a few hundred
+Texts arrive as Arrow string or binary columns. They are worked on in slices of a few hundred
 kilobytes, so memory stays bounded whatever the batch size; a single longer text forms a
 slice of its own. Nulls count as empty texts.
 """
@@ -33,7 +33,8 @@ for _low, _high in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
 
 def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) for runs of rows holding about ``size`` bytes."""
-    column = column.fill_null("").cast(pa.large_string())
+    binary = pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type)
+    column = column.fill_null(b"" if binary else "").cast(pa.large_binary() if binary else pa.large_string())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
