@@ -139,24 +139,24 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     return PassageAttention(x.shape[1]).fit(x, np.array([len(bag) for bag in bags]), rows["quality"].to_numpy(float))
 
 
-def score_quality(documents: DataFrame, model: PassageAttention | None) -> DataFrame:
-    """``documents`` with a quality score from 0 to 1 over all passages of the text.
+def score_quality(documents: DataFrame, model: PassageAttention | None, column: str = "score") -> DataFrame:
+    """``documents`` with a quality score from 0 to 1 over all passages of the text, in ``column``.
 
-    A null text is scored as an empty one. Without a model every score is 0.5. A column named
-    score is replaced.
+    A null text is scored as an empty one. Without a model every score is 0.5. A column of that
+    name is replaced.
     """
-    documents = documents.drop("score")
+    documents = documents.drop(column)
     if model is None:
-        return documents.withColumn("score", F.lit(0.5))
+        return documents.withColumn(column, F.lit(0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.score(*encode_passages(data, offsets)) for _, _, data, offsets in text_slices(batch.column(text))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], names=[*batch.schema.names, column])
 
     text = documents.columns.index("text")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(score, f"{fields}, score double")
+    return documents.mapInArrow(score, f"{fields}, `{column}` double")
 
 
 def held_out_of_learning() -> F.Column:
@@ -175,3 +175,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     scored = score_quality(documents, fitted_quality(spark, documents, folder)).drop("text")
     return scored.select("doc_id", held_out_of_learning().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """The documents whose score reaches the threshold, columns unchanged."""
+    column = "score"
+    while column in documents.columns:
+        column += "_"
+    scored = score_quality(documents, fitted_quality(spark, documents, folder), column)
+    return scored.where(F.col(column) >= THRESHOLD).select(*documents.columns)

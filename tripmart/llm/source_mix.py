@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import saved
+from tripmart.llm.tables import running_total, saved
 
 BLOCK_WORDS = 512
 #: Weights given to the sources in their order, over and over.
@@ -43,17 +43,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return level.withColumn("target", F.greatest(target, F.lit(0.0))).select("source", "rank", "source_size", "target")
 
 
-def _running(frame: DataFrame, group: str, part: str, order: list[str], amount: str, out: str) -> DataFrame:
-    """``frame`` with the sum of ``amount`` over earlier rows of the group, in the order of parts, then of ``order``.
-
-    Rows are summed within parts and parts within groups, so no task gets a whole group.
-    """
-    parts = frame.groupBy(group, part).agg(F.sum(amount).alias("of_part"))
-    earlier = F.sum("of_part").over(Window.partitionBy(group).orderBy(part)) - F.col("of_part")
-    within = F.sum(amount).over(Window.partitionBy(group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
-    return frame.withColumn(out, within).join(parts.select(group, part, earlier.alias("earlier")), [group, part]).withColumn(out, F.col(out) + F.col("earlier")).drop("earlier")
-
-
 def mix_slots(spark: SparkSession, targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
     """(slot, rank, block, first, until): which words of which source each slot of the mix takes."""
     size, wanted = F.col("source_size"), F.round("target").cast("long")
@@ -74,7 +63,7 @@ def mix_slots(spark: SparkSession, targets: DataFrame, block: int = BLOCK_WORDS)
         points.join(cells, "cell").where("point >= low and point < low + slots")
         .withColumn("slot", F.conv(digits, 2, 10).cast("long")).withColumn("part", F.floor(F.col("slot") / 65536)).withColumn("one", F.lit(1))
     )
-    turn = _running(placed, "rank", "part", ["slot"], "one", "turn")
+    turn = running_total(placed, "rank", "part", ["slot"], "one", "turn")
     block_of = F.col("turn") % F.col("blocks")
     ends = F.when(F.col("turn") >= F.col("rounds") * F.col("blocks"), F.col("rest")).otherwise(F.col("source_size"))
     return turn.withColumn("block", block_of).select("slot", "rank", "block", (F.col("block") * block).alias("first"), F.least((F.col("block") + 1) * block, ends).alias("until"))
@@ -96,7 +85,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, block: int = BLOCK_WO
         sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
         .withColumn("shuffled", shuffled).withColumn("part", F.pmod("shuffled", F.lit(_PARTS)))
     )
-    places = _running(ranked, "rank", "part", ["shuffled", "doc_id", "size"], "size", "start")
+    places = running_total(ranked, "rank", "part", ["shuffled", "doc_id", "size"], "size", "start")
     places = saved(spark, places.select("doc_id", "rank", "size", "source_size", "target", "start"), "mix-places")
     blocks = places.where("size > 0").select(
         "rank", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block")

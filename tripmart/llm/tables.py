@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.session import job_dir
@@ -39,3 +39,14 @@ def text_tag() -> F.Column:
 def small_enough(frame: DataFrame, most: int) -> bool:
     """Whether a table has at most ``most`` rows, reading no more than one row beyond it."""
     return frame.limit(most + 1).count() <= most
+
+
+def running_total(frame: DataFrame, group: str, part: str, order: list[str], amount: str, out: str) -> DataFrame:
+    """``frame`` with the sum of ``amount`` over earlier rows of the group, in the order of parts, then of ``order``.
+
+    Rows are summed within parts and parts within groups, so no task gets a whole group.
+    """
+    parts = frame.groupBy(group, part).agg(F.sum(amount).alias("of_part"))
+    earlier = F.sum("of_part").over(Window.partitionBy(group).orderBy(part)) - F.col("of_part")
+    within = F.sum(amount).over(Window.partitionBy(group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)
+    return frame.withColumn(out, within).join(parts.select(group, part, earlier.alias("earlier")), [group, part]).withColumn(out, F.col(out) + F.col("earlier")).drop("earlier")
