@@ -121,8 +121,10 @@ def near_duplicate_components(spark: SparkSession, documents: DataFrame, percent
     classes = saved(spark, filled.groupBy(*same).agg(F.min("doc_id").alias("node")), "shingle-classes")
     nodes = filled.join(classes, same).where("doc_id = node").select("node", F.col("n_shingles").alias("n"), *_SKETCH, "keys")
     members = nodes.select(F.explode("keys").alias("key"), F.col("node").alias("id"), "n", *_SKETCH)
-    met = members.groupBy("key").agg(F.count("*").alias("times"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = saved(spark, members.join(met.select("key"), "key"), "signature-groups")
+    met = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    # Written first: a join of two plain shuffles can split a key that holds many rows.
+    met = saved(spark, met.select("key"), "shared-keys")
+    members = saved(spark, members.join(met, "key"), "signature-groups")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """Of the distinct pairs (a, b) those whose full sets are similar enough."""

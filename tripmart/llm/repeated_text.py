@@ -119,7 +119,8 @@ def repeated_starts(spark: SparkSession, documents: DataFrame, length: int = LEN
     parsed = documents.select("text", "doc_key", "tag").where(F.octet_length("text") >= length).mapInArrow(
         _parse(length), "shared long, context long, doc_key long, tag int, start int, starts int"
     )
-    groups = parsed.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
+    # Written first: a join of two plain shuffles can split a group that holds many rows.
+    groups = saved(spark, parsed.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared"), "shared-anchors")
     phrases = saved(spark, parsed.join(groups, "shared"), "shared-phrases")
 
     place = F.struct("doc_key", "tag", "start")
