@@ -8,9 +8,10 @@ so the four ways of leaving one symbol out of each chunk give 32 keys, one of wh
 under the distance shares. Links are confirmed on the full shingle sets.
 
 Groups of one key can be large. Documents with equal sets are one node from the start. Each
-key's documents are first compared with its smallest one, then with its largest; the documents
-found equal form components, and only pairs that are still in different components are compared
-one by one inside the join, which returns just those under the signature distance.
+key's documents are compared with the one that shares most keys with others, its centre, and
+kept as their differences from it, which are short among near copies. Links to the centre form
+components. Documents of one centre that are still in different components are then compared by
+their differences inside the join, exactly, so that only true links leave it.
 """
 
 from __future__ import annotations
@@ -121,41 +122,40 @@ def near_duplicate_components(spark: SparkSession, documents: DataFrame, percent
     classes = saved(spark, filled.groupBy(*same).agg(F.min("doc_id").alias("node")), "shingle-classes")
     nodes = filled.join(classes, same).where("doc_id = node").select("node", F.col("n_shingles").alias("n"), *_SKETCH, "keys")
     members = nodes.select(F.explode("keys").alias("key"), F.col("node").alias("id"), "n", *_SKETCH)
-    met = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    met = members.groupBy("key").agg(F.count("*").alias("times"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     # Written first: a join of two plain shuffles can split a key that holds many rows.
-    met = saved(spark, met.select("key"), "shared-keys")
+    met = saved(spark, met.select("key", "times"), "shared-keys")
     members = saved(spark, members.join(met, "key"), "signature-groups")
+    central = saved(spark, members.groupBy("id").agg(F.sum("times").alias("central")), "central-documents")
+    members = members.drop("times").join(central, "id")
 
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        """Of the distinct pairs (a, b) those whose full sets are similar enough."""
-        pairs = saved(spark, pairs.distinct(), f"{name}-candidates")
-        a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-        both = F.size(F.array_intersect("a_set", "b_set"))
-        return saved(spark, pairs.join(a, "a").join(b, "b").where(both * 100 >= (F.size("a_set") + F.size("b_set") - both) * percent).select("a", "b"), f"{name}-links")
+    centres = members.groupBy("key").agg(F.max_by("id", F.struct("central", "id")).alias("centre"))
+    met = saved(spark, members.join(centres, "key").select("centre", "id", "n", *_SKETCH).distinct(), "central-pairs")
 
-    wanted = members.select("id").distinct()
+    wanted = met.select("id").distinct()
     sets = documents.select("text", F.col("doc_id").alias("id")).join(wanted, "id").select("text", "id").mapInArrow(_full_sets, "id long, shingles array<long>")
     sets = saved(spark, sets.dropDuplicates(["id"]), "shingle-sets")
-
-    links, labels = classes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), None
-    for centre in (F.min, F.max):
-        centres = members.groupBy("key").agg(centre(F.struct("id", "n", *_SKETCH)).alias("c"))
-        m = members.select("key", F.struct("id", "n", *_SKETCH).alias("m"))
-        pairs = m.join(centres, "key").where((F.col("m.id") != F.col("c.id")) & _may_link("m", "c", percent))
-        pairs = pairs.select(F.least("m.id", "c.id").alias("a"), F.greatest("m.id", "c.id").alias("b"))
-        links = links.unionByName(confirmed(pairs, "central"))
-        labels = connected_components(spark, links)
-        named = members.drop("component").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_keys = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        members = saved(spark, named.join(open_keys, "key"), "open-groups")
-        if members.isEmpty():
-            break
-    else:
-        m, o = (members.select("key", F.struct("id", "n", "component", *_SKETCH).alias(x)) for x in "mo")
-        rest = m.join(o, "key").where((F.col("m.id") < F.col("o.id")) & (F.col("m.component") != F.col("o.component")) & _may_link("m", "o", percent))
-        more = confirmed(rest.select(F.col("m.id").alias("a"), F.col("o.id").alias("b")), "remaining")
-        if not more.isEmpty():
-            labels = connected_components(spark, links.unionByName(more))
+    less, more = F.array_except("of_centre", "own"), F.array_except("own", "of_centre")
+    apart = met.join(sets.withColumnRenamed("shingles", "own"), "id").join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
+    apart = saved(spark, apart.select("centre", "id", "n", *_SKETCH, F.size("of_centre").alias("size"), less.alias("less"), more.alias("more")), "set-differences")
+
+    def similar(both: F.Column, n: F.Column) -> F.Column:
+        return both * 100 >= (n - both) * percent
+
+    links = apart.where((F.col("id") != F.col("centre")) & similar(F.col("size") - F.size("less"), F.col("size") + F.col("n")))
+    links = saved(spark, links.select(F.col("centre").alias("a"), F.col("id").alias("b")), "central-links")
+    labels = connected_components(spark, links)
+    named = apart.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    named = saved(spark, named, "named-differences")
+    open_groups = named.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("centre")
+    named = saved(spark, named.join(saved(spark, open_groups, "open-centres"), "centre"), "open-groups")
+    x, y = (named.select("centre", F.struct("id", "n", "component", "size", "less", "more", *_SKETCH).alias(c)) for c in "xy")
+    both = F.col("x.size") - F.size(F.array_union("x.less", "y.less")) + F.size(F.array_intersect("x.more", "y.more"))
+    new = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent)
+    rest = x.join(y, "centre").where(new & similar(both, F.col("x.n") + F.col("y.n"))).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    rest = saved(spark, rest.distinct(), "remaining-links")
+    if not rest.isEmpty():
+        labels = connected_components(spark, links.unionByName(rest))
 
     by_class = classes.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return rows.select("doc_id", *same).join(by_class, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
