@@ -44,7 +44,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def mix_slots(spark: SparkSession, targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
-    """(slot, rank, block, first, until): which words of which source each slot of the mix takes."""
+    """(slot, rank, block, first, until): which words of which source each slot of the mix takes.
+
+    Slots are unique and give the order of the mix; their numbers may have gaps.
+    """
     size, wanted = F.col("source_size"), F.round("target").cast("long")
     rounds = F.floor(wanted / size)
     plan = (
