@@ -6,6 +6,7 @@ of 100 trees of depth 6 is exercised by the registered training job.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -42,8 +43,8 @@ def test_split_is_complete_disjoint_and_reproducible(trips):
     total = trips.count()
     assert counts["train"] + counts["test"] == total
     assert abs(counts["test"] / total - 0.2) <= 0.02
-    again = {r["split"]: r["count"] for r in fm.train_test_split(trips, (0.8, 0.2), 42).groupBy("split").count().collect()}
-    assert again == counts
+    dealt_anew = fm.train_test_split(trips.repartition(7), (0.8, 0.2), 42)
+    assert dealt_anew.exceptAll(split).isEmpty() and split.exceptAll(dealt_anew).isEmpty()
 
 
 def test_model_beats_the_mean_and_counts_add_up(small_model, trips):
@@ -136,6 +137,13 @@ def test_feature_vectors_match_one_hot_positions(spark, trips, data_root):
             assert block[p["hot_position"]] == 1.0 and sum(block) == 1.0
 
 
+def test_a_distance_that_is_no_number_still_scores(spark, small_model):
+    # A made-up form submission.
+    row = [1, datetime.datetime(2025, 12, 20, 10), "s1", 1.0, float("nan"), 12, 3, 1, 138, 230, None, None]
+    scored = fm.score_requests(small_model.model, _requests(spark, [row])).collect()
+    assert len(scored) == 1 and (scored[0]["rejected_check"] is None) == (scored[0]["prediction"] is not None)
+
+
 def test_error_by_month_matches_brute_force(small_model):
     import math
 

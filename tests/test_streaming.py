@@ -7,6 +7,7 @@ folder: half of them before the first run, the rest before the restart.
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import pyarrow.compute as pc
@@ -14,7 +15,7 @@ import pyarrow.parquet as pq
 
 from tripmart.functions.rules import is_valid
 from tripmart.operators.facts import fact_trips
-from tripmart.schemas import FACT_COLUMNS, RAW_TRIP_SCHEMA
+from tripmart.schemas import FACT_COLUMNS
 from tripmart.sources.trips import scan_trips
 from tripmart.streaming import jobs
 
@@ -40,7 +41,7 @@ def test_ingest_and_running_tables_across_restart(spark, tiny, scratch):
     checkpoints = {k: os.path.join(scratch, f"checkpoint-{k}") for k in ("ingest", "hourly", "quality")}
 
     def run_all():
-        stream = spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+        stream = jobs.trip_stream(spark, source, files_per_batch=1)
         for query in (
             jobs.start_trip_ingest(stream, facts, quarantine, checkpoints["ingest"]),
             jobs.start_running_table(jobs.hourly_revenue(stream), hourly, checkpoints["hourly"]),
@@ -53,6 +54,9 @@ def test_ingest_and_running_tables_across_restart(spark, tiny, scratch):
     _land(table, deliveries[:3], source)
     run_all()
     _land(table, deliveries[3:], source)
+    month_ago = time.time() - 30 * 86400
+    for d in deliveries[3:]:  # files that keep an old timestamp count like any other
+        os.utime(os.path.join(source, f"trips-{d}.parquet"), (month_ago, month_ago))
     run_all()
     run_all()  # a restart with nothing new changes nothing
 

@@ -116,6 +116,20 @@ def test_landing_is_idempotent_and_drops_superseded(spark, tiny, scratch):
     assert once == current
 
 
+def test_an_empty_redelivery_empties_its_month(spark, tiny, scratch):
+    class Redelivered(TripTables):
+        def deliveries(self):
+            newer = "delivery_id + 1000 as delivery_id", "source_month", "delivered_at + interval 1 day as delivered_at", "file_name"
+            return super().deliveries().unionByName(super().deliveries().where("source_month = '2025-10'").selectExpr(*newer))
+
+    raw_zone = os.path.join(scratch, "raw")
+    warehouse.land_deliveries(TripTables(spark, tiny), raw_zone)
+    before = {r[0]: r[1] for r in warehouse.read_raw_zone(spark, raw_zone).groupBy("source_month").count().collect()}
+    warehouse.land_deliveries(Redelivered(spark, tiny), raw_zone)
+    after = {r[0]: r[1] for r in warehouse.read_raw_zone(spark, raw_zone).groupBy("source_month").count().collect()}
+    assert before.pop("2025-10") > 0 and after == before
+
+
 def test_validated_merge_replaces_only_redelivered_month(spark, tiny, scratch):
     tables = TripTables(spark, tiny)
     root = os.path.join(scratch, "validated")

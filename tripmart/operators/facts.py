@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.keys import date_key, time_key
 from tripmart.schemas import FACT_COLUMNS
+from tripmart.session import ensure_checkpoint_dir
 
 
 def fact_trips(valid: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -55,6 +56,7 @@ def assign_trip_ids(facts: DataFrame, start: int = 1, materialize: bool = True)
     ``facts`` is already a plain scan of stored files.
     """
     if materialize:
+        ensure_checkpoint_dir(facts.sparkSession)
         facts = facts.checkpoint(eager=True)
     position_bits = 33
     with_pos = facts.withColumn("_mid", F.monotonically_increasing_id()).select(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.rules import request_audit_checks
 from tripmart.operators.quality import audit_trips, raise_on_violations
 from tripmart.session import ensure_checkpoint_dir
+from tripmart.schemas import TRIP_COLUMNS
 
 CATEGORICAL = ["RatecodeID", "payment_type", "PULocationID", "DOLocationID", "pickup_hour", "pickup_dayofweek"]
 NUMERIC = ["passenger_count", "trip_distance", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
@@ -33,6 +34,9 @@ DEFAULT_DEPTH = 6
 DEFAULT_STEP = 0.1
 DEFAULT_SEED = 42
 
+# Partitions of the cached training rows; raise it with the input, to about 128 MB each.
+TRAINING_PARTITIONS = 16
+
 
 def time_features(trips: DataFrame) -> DataFrame:
     """Adds pickup_hour (0-23) and pickup_dayofweek (1 = Sunday ... 7 = Saturday)."""
@@ -45,23 +49,24 @@ def time_features(trips: DataFrame) -> DataFrame:
 def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = DEFAULT_SEED) -> DataFrame:
     """Adds ``split`` ('train' or 'test'): each row independently, test with probability w1/(w0+w1).
 
-    The draw is ``rand(seed)``, which is fixed by the seed, the partition index and the
-    row's position in its partition; the input is a scan with narrow transformations, so
-    the same input files give the same assignment on every run and after task retries.
+    The draw is a hash of the seed and the row's trip columns, so the same rows and seed give
+    the same assignment however the input is partitioned. Repeated rows share a side.
     """
     share = weights[0] / (weights[0] + weights[1])
-    return df.withColumn("split", F.when(F.rand(seed) < share, F.lit("train")).otherwise(F.lit("test")))
+    trip = [c for c in TRIP_COLUMNS if c in df.columns] or df.columns
+    draw = F.pmod(F.xxhash64(F.lit(seed), *trip), F.lit(1 << 30))
+    return df.withColumn("split", F.when(draw < int(share * (1 << 30)), F.lit("train")).otherwise(F.lit("test")))
 
 
 def model_input_stage() -> SQLTransformer:
     """First pipeline stage: categories as int (so 3 and 3.0 are one value), numbers as double,
-    missing fees as 0.0, written to ``feat_*`` columns so the input columns stay untouched.
+    missing fees and NaN as 0.0, written to ``feat_*`` columns so the input columns stay untouched.
 
     Being a stage, it is saved with the model, so scoring applies exactly the same cleaning.
     """
     parts = [f"CAST({c} AS INT) AS feat_{c}" for c in CATEGORICAL]
     for c in NUMERIC:
-        value = f"CAST({c} AS DOUBLE)"
+        value = f"NANVL(CAST({c} AS DOUBLE), 0.0D)"
         parts.append(f"{'COALESCE(' + value + ', 0.0D)' if c in FEES else value} AS feat_{c}")
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
@@ -108,15 +113,13 @@ def rmse(predictions: DataFrame, label: str = LABEL, prediction: str = "predicti
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give tree training at least one partition per core.
+def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Deal the training rows over ``partitions`` by content, whatever the cluster or file layout.
 
-    Boosting makes many passes over its cached input, one task per partition, so an input
-    read from a few large files would leave most cores idle. Larger inputs already have
-    enough partitions and are left as they are.
+    Boosting makes many passes over its cached input, one task per partition, and samples its
+    split candidates by partition, so a fixed number keeps the model the same on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(partitions, *df.columns)
 
 
 @dataclass
@@ -137,19 +140,22 @@ def train_fare_model(
     step: float = DEFAULT_STEP,
     seed: int = DEFAULT_SEED,
     strict_audit: bool = True,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> TrainedFareModel:
     """Audit, split, fit on the training rows only, and evaluate on the test rows.
 
-    ``valid_with_time`` is validated trips with time features. The strict audit stops on
+    ``valid_with_time`` is validated trips with time features; rows whose amount is not a
+    number are left out. The strict audit stops on
     the first non-zero check. The split is materialised once (cached) so the trees, the
     counts and the evaluation all see the same assignment.
     """
     # Boosting checkpoints its running predictions every ten trees when a checkpoint
     # folder is set, which keeps the lineage short enough to recompute a lost executor's work.
     ensure_checkpoint_dir(valid_with_time.sparkSession)
+    valid_with_time = valid_with_time.where(~F.isnan(LABEL))
     if strict_audit:
         raise_on_violations(audit_trips(valid_with_time), ["check_name"], "invalid_rows", order_col="check_no")
-    split = spread(train_test_split(valid_with_time, seed=seed)).persist()
+    split = spread(train_test_split(valid_with_time, seed=seed), partitions).persist()
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     model = fare_pipeline(max_iter, max_depth, step, seed).fit(train)

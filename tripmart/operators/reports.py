@@ -27,9 +27,6 @@ from tripmart.operators.star import (
     slice_trips,
 )
 
-# A dashboard drop-down lists at most this many vendors.
-MAX_VENDOR_CHOICES = 10_000
-
 
 def sort_by_key(report: DataFrame, *keys: str) -> DataFrame:
     """Ascending by group key, NULL last."""
@@ -134,11 +131,9 @@ def payment_trip_share(star: Star) -> DataFrame:
 def _choice_grid(star: Star) -> DataFrame:
     """Every (borough choice, vendor choice) pair the dashboard offers; NULL means all.
 
-    Vendor choices are the (few) vendor ids present in the facts, collected with a bound.
+    Vendor choices are the vendor ids present in the facts, which the vendor rule bounds.
     """
-    vendors = [r[0] for r in distinct_vendors(star).limit(MAX_VENDOR_CHOICES + 1).collect()]
-    if len(vendors) > MAX_VENDOR_CHOICES:
-        raise ValueError(f"more than {MAX_VENDOR_CHOICES} vendors; a choice grid is not meaningful")
+    vendors = [r[0] for r in distinct_vendors(star).collect()]
     vendor_choices = F.array(F.lit(None).cast("int"), *[F.lit(int(v)) for v in vendors])
     boroughs = star.zones.select("borough_name").distinct()
     all_boroughs = boroughs.sparkSession.range(1).select(F.lit(None).cast("string").alias("borough_name"))

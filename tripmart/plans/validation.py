@@ -388,8 +388,14 @@ def warehouse_star(spark: SparkSession, data_dir: str) -> Star:
     return build_star(facts, tables.zone_lookup())
 
 
+def unnumbered_star(spark: SparkSession, data_dir: str) -> Star:
+    """The same star without trip ids, for audits that never read them: nothing is written or copied."""
+    tables = TripTables(spark, data_dir)
+    return build_star(project_facts(validate.valid_trips(tables.current())), tables.zone_lookup())
+
+
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.audit_foreign_keys(warehouse_star(spark, data_dir))
+    return quality.audit_foreign_keys(unnumbered_star(spark, data_dir))
 
 
 AUDIT_FOREIGN_KEYS_SQL = with_ctes(
@@ -410,7 +416,7 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.audit_columns(warehouse_star(spark, data_dir))
+    return quality.audit_columns(unnumbered_star(spark, data_dir))
 
 
 AUDIT_COLUMNS_SQL = with_ctes(

@@ -45,9 +45,15 @@ def land_deliveries(tables: TripTables, raw_zone: str) -> None:
     """Land the current delivery of every month in the raw zone, one partition per month.
 
     Rows of superseded deliveries never land, so landing again, or landing deliveries in
-    any order, leaves the same rows; a rerun replaces only the months it carries.
+    any order, leaves the same rows; a rerun replaces only the months it carries. A month
+    whose current delivery has no rows is emptied.
     """
-    wh.land_raw(with_source_month(tables.raw(), tables.deliveries()), raw_zone)
+    landing = with_source_month(tables.raw(), tables.deliveries())
+    wh.land_raw(landing, raw_zone)
+    filled = {r[0] for r in landing.select("source_month").distinct().collect()}
+    for month, _ in _months_in_order(tables.deliveries()):
+        if month not in filled:
+            wh.overwrite_partition(landing.select(*TRIP_COLUMNS, "source_month").limit(0), raw_zone, "source_month", month)
 
 
 def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
@@ -74,7 +80,9 @@ def ingest_month(tables: TripTables, month: str, validated_root: str, facts_root
     observed on the write itself). Rejected rows are counted, never stored.
     """
     spark = tables.spark
-    month_rows = tables.current().where(F.col("source_month") == F.lit(month))
+    # The month's one current delivery is named in the filter, so only its row groups are read.
+    delivery = dict(_months_in_order(tables.deliveries())).get(month)
+    month_rows = tables.raw().where(F.col("delivery_id") == F.lit(delivery).cast("bigint"))
     counts = ingest_counts(month_rows).first()
     wh.overwrite_partition(valid_trips(month_rows).withColumn("source_month", F.lit(month)), validated_root, "source_month", month)
     validated = spark.read.schema(TRIP_SCHEMA).parquet(os.path.join(validated_root, f"source_month={month}"))

@@ -132,8 +132,8 @@ def with_source_month(raw: DataFrame, deliveries: DataFrame, current_only: bool
     lookup = raw.sparkSession.range(1, numPartitions=1).select(
         F.inline(
             F.arrays_zip(
-                F.array(*[F.lit(d).cast("bigint") for d in ids]).alias("delivery_id"),
-                F.array(*[F.lit(m).cast("string") for _, m in pairs]).alias("source_month"),
+                F.array(*[F.lit(d) for d in ids]).cast("array<bigint>").alias("delivery_id"),
+                F.array(*[F.lit(m) for _, m in pairs]).cast("array<string>").alias("source_month"),
             )
         )
     )

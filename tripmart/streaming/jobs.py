@@ -34,6 +34,10 @@ from tripmart.session import job_dir
 # costs (planning, a commit, rewriting the running tables), so batches take many files.
 FILES_PER_BATCH = 100
 
+# Files count however old their timestamp: without this, Spark skips files more than a week
+# older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def trip_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw trip records arriving as Parquet files in ``source``, with the declared schema."""
@@ -41,6 +45,7 @@ def trip_stream(spark: SparkSession, source: str, glob: str = "*.parquet", files
         spark.readStream.schema(RAW_TRIP_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source)
     )
 
@@ -50,6 +55,7 @@ def request_stream(spark: SparkSession, source: str, glob: str = "*.parquet", fi
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(source)
     )
 
