@@ -8,9 +8,10 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-INPUT_TABLES = ["trip_records", "trip_deliveries", "zone_lookup", "scoring_requests"]
+INPUT_TABLES = ["trip_records", "trip_deliveries", "zone_lookup", "scoring_requests", "legacy_trips"]
 
 
 def data_root() -> str:
@@ -31,6 +32,8 @@ def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

@@ -38,6 +38,28 @@ VALID_CONDITION = """coalesce(
     AND fare_amount >= 0 AND extra >= 0 AND mta_tax >= 0 AND improvement_surcharge >= 0
     AND tip_amount >= 0 AND tolls_amount >= 0 AND total_amount >= 0, false)"""
 
+# The same rules by name.
+RULES = [
+    ("vendor", "VendorID IN (1, 2)"),
+    ("timestamps", "tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL"),
+    (
+        "period",
+        "tpep_pickup_datetime >= TIMESTAMP '2025-09-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2025-12-01 00:00:00'",
+    ),
+    ("chronology", "tpep_dropoff_datetime > tpep_pickup_datetime"),
+    ("locations", "PULocationID BETWEEN 1 AND 265 AND DOLocationID BETWEEN 1 AND 265"),
+    ("distance", "trip_distance > 0"),
+    ("rate_code", "RatecodeID BETWEEN 1 AND 6"),
+    ("store_flag", "store_and_fwd_flag IN ('Y', 'N')"),
+    ("payment_type", "payment_type BETWEEN 1 AND 6"),
+    ("passengers", "passenger_count >= 0"),
+    (
+        "amounts",
+        "fare_amount >= 0 AND extra >= 0 AND mta_tax >= 0 AND improvement_surcharge >= 0 "
+        "AND tip_amount >= 0 AND tolls_amount >= 0 AND total_amount >= 0",
+    ),
+]
+
 TRIP_COLUMN_LIST = """VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
   RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax,
   tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee,

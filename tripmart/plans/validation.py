@@ -20,6 +20,7 @@ from tripmart.plans.sql_parts import (
     CURRENT_TRIPS_CTE,
     DIMENSIONS_CTE,
     FACTS_CTE,
+    RULES,
     TRIP_COLUMN_LIST,
     VALID_CONDITION,
     VALID_TRIPS_CTE,
@@ -70,28 +71,7 @@ def _rule_sql(name: str, condition: str) -> str:
     return f"SELECT '{name}' AS rule, count(*) FILTER (WHERE NOT coalesce({condition}, false)) AS failed_rows FROM current_trips"
 
 
-_RULE_SQL = [
-    ("vendor", "VendorID IN (1, 2)"),
-    ("timestamps", "tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL"),
-    (
-        "period",
-        "tpep_pickup_datetime >= TIMESTAMP '2025-09-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2025-12-01 00:00:00'",
-    ),
-    ("chronology", "tpep_dropoff_datetime > tpep_pickup_datetime"),
-    ("locations", "PULocationID BETWEEN 1 AND 265 AND DOLocationID BETWEEN 1 AND 265"),
-    ("distance", "trip_distance > 0"),
-    ("rate_code", "RatecodeID BETWEEN 1 AND 6"),
-    ("store_flag", "store_and_fwd_flag IN ('Y', 'N')"),
-    ("payment_type", "payment_type BETWEEN 1 AND 6"),
-    ("passengers", "passenger_count >= 0"),
-    (
-        "amounts",
-        "fare_amount >= 0 AND extra >= 0 AND mta_tax >= 0 AND improvement_surcharge >= 0 "
-        "AND tip_amount >= 0 AND tolls_amount >= 0 AND total_amount >= 0",
-    ),
-]
-
-RULE_FAILURE_COUNTS_SQL = with_ctes(CURRENT_TRIPS_CTE, "\nUNION ALL\n".join(_rule_sql(n, c) for n, c in _RULE_SQL))
+RULE_FAILURE_COUNTS_SQL = with_ctes(CURRENT_TRIPS_CTE, "\nUNION ALL\n".join(_rule_sql(n, c) for n, c in RULES))
 
 
 def rejected_share_by_rule_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +86,7 @@ REJECTED_SHARE_BY_RULE_AND_MONTH_SQL = with_ctes(
        count(*) FILTER (WHERE NOT coalesce({c}, false)) AS failed_rows, count(*) AS raw_rows,
        count(*) FILTER (WHERE NOT coalesce({c}, false)) / count(*) AS failed_share
 FROM current_trips GROUP BY source_month"""
-        for n, c in _RULE_SQL
+        for n, c in RULES
     ),
 )
 

@@ -11,7 +11,7 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,8 @@ from tripmart.schemas import DELIVERY_SCHEMA, RAW_TRIP_SCHEMA, REQUEST_SCHEMA, T
 MAX_BROADCAST_DELIVERIES = 100_000
 # Upper bound on manifest rows handed to Spark as literal arrays (a plan constant).
 MAX_INLINE_DELIVERIES = 10_000
+# The only accepted spelling of a time stored as text.
+CLOCK_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def scan_trips(spark: SparkSession, uri: str) -> DataFrame:
@@ -33,21 +35,34 @@ def scan_trips(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.schema(RAW_TRIP_SCHEMA).parquet(uri)
 
 
-def to_declared_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+def _converted(value: Column, stored: T.DataType, declared: T.DataType) -> Column:
+    """``value`` in the declared type; NULL where it has no exact counterpart there."""
+    if stored == declared:
+        return value
+    if isinstance(stored, T.StringType) and isinstance(declared, T.TimestampNTZType):
+        return F.when(value.rlike(CLOCK_TEXT), value.try_cast(declared))
+    if isinstance(stored, T.FractionalType) and isinstance(declared, T.IntegralType):
+        whole = (value == F.rint(value)) & (value >= -(2.0**63)) & (value < 2.0**63)
+        return F.when(whole, value.try_cast(declared))
+    return value.try_cast(declared)
+
+
+def to_declared_schema(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """``df``'s columns in ``schema``'s order and types, matched by name ignoring case.
 
     A declared column the input lacks (a fee added in later years) becomes NULL; input
-    columns the schema does not declare are dropped.
+    columns the schema does not declare are dropped, except those named in ``keep``. No
+    stored value stops the job: a text that is not exactly ``yyyy-MM-dd HH:mm:ss`` or names
+    no real time, and a number that is fractional, NaN or too large for an integer column,
+    become NULL, so that the rules reject the row.
     """
-    present = {c.lower(): c for c in df.columns}
-    return df.select(
-        *[
-            (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    present = {f.name.lower(): f for f in df.schema.fields}
+    columns = []
+    for field in schema.fields:
+        stored = present.get(field.name.lower())
+        value = F.lit(None).cast(field.dataType) if stored is None else _converted(F.col(stored.name), stored.dataType, field.dataType)
+        columns.append(value.alias(field.name))
+    return df.select(*columns, *keep)
 
 
 def scan_mixed_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -158,6 +173,10 @@ class TripTables:
     def raw(self) -> DataFrame:
         return scan_trips(self.spark, self.path("trip_records"))
 
+    def legacy(self) -> DataFrame:
+        """Trips in the older file format, with their stored names and types."""
+        return self.spark.read.parquet(self.path("legacy_trips"))
+
     def deliveries(self) -> DataFrame:
         return read_deliveries(self.spark, self.path("trip_deliveries"))
 

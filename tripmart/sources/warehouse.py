@@ -24,9 +24,9 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return path.getFileSystem(conf).exists(path)
 
 
-def write_validated(df: DataFrame, uri: str) -> None:
-    """Overwrite the validated dataset (all trip columns kept)."""
-    df.select(*TRIP_COLUMNS).write.mode("overwrite").parquet(uri)
+def write_validated(df: DataFrame, uri: str, more: tuple[str, ...] = ()) -> None:
+    """Overwrite the validated dataset (all trip columns kept, and those named in ``more``)."""
+    df.select(*TRIP_COLUMNS, *more).write.mode("overwrite").parquet(uri)
 
 
 def write_month_partitions(df: DataFrame, uri: str, partition_col: str = "source_month") -> None:
