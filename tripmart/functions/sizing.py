@@ -19,7 +19,7 @@ _proven: dict[tuple, bool] = {}
 _collected: dict[tuple, list] = {}
 
 
-def _file_versions(df: DataFrame) -> tuple | None:
+def file_versions(df: DataFrame) -> tuple | None:
     """(path, length, modification time) of every input file, or None if not file-based."""
     files = df.inputFiles()
     if not files:
@@ -37,7 +37,7 @@ def _file_versions(df: DataFrame) -> tuple | None:
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    versions = _file_versions(df)
+    versions = file_versions(df)
     key = (df.semanticHash(), versions, max_rows) if versions is not None else None
     if key is not None and key in _proven:
         return _proven[key]
@@ -59,7 +59,7 @@ def collect_if_small(df: DataFrame, max_rows: int) -> list | None:
     for the exact input files and plan, so a small lookup derived from stored files is
     computed once per application while its files stay unchanged.
     """
-    versions = _file_versions(df)
+    versions = file_versions(df)
     key = (df.semanticHash(), versions, max_rows) if versions is not None else None
     if key is not None and key in _collected:
         return _collected[key]

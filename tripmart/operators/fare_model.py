@@ -146,8 +146,8 @@ def train_fare_model(
 
     ``valid_with_time`` is validated trips with time features; rows whose amount is not a
     number are left out. The strict audit stops on
-    the first non-zero check. The split is materialised once (cached) so the trees, the
-    counts and the evaluation all see the same assignment.
+    the first non-zero check. The split is cached for the trees, the counts and the evaluation,
+    and released afterwards; the returned test rows are drawn again, with the same outcome.
     """
     # Boosting checkpoints its running predictions every ten trees when a checkpoint
     # folder is set, which keeps the lineage short enough to recompute a lost executor's work.
@@ -155,10 +155,20 @@ def train_fare_model(
     valid_with_time = valid_with_time.where(~F.isnan(LABEL))
     if strict_audit:
         raise_on_violations(audit_trips(valid_with_time), ["check_name"], "invalid_rows", order_col="check_no")
-    split = spread(train_test_split(valid_with_time, seed=seed), partitions).persist()
+    drawn = train_test_split(valid_with_time, seed=seed)
+    split = spread(drawn, partitions).persist()
+    try:
+        found = _fit_and_evaluate(split, fare_pipeline(max_iter, max_depth, step, seed))
+    finally:
+        split.unpersist()
+    found.test = drawn.where(F.col("split") == "test").drop("split")
+    return found
+
+
+def _fit_and_evaluate(split: DataFrame, pipeline: Pipeline) -> TrainedFareModel:
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    model = fare_pipeline(max_iter, max_depth, step, seed).fit(train)
+    model = pipeline.fit(train)
     stats = split.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean")).collect()
     by_split = {r["split"]: r for r in stats}
     train_rows = int(by_split["train"]["n"]) if "train" in by_split else 0

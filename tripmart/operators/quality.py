@@ -158,19 +158,14 @@ def duplicate_raw_rows(current: DataFrame) -> DataFrame:
 def unknown_location_ids(current: DataFrame, lookup: DataFrame) -> DataFrame:
     """(role, location_id, rows) for non-null pickup/dropoff ids without a zone.
 
-    Ids are counted first (one small aggregate per role, at most one row per id), then
+    One scan counts both roles' ids (at most one row per role and id); only the counts are
     anti-joined against the lookup, so no trip row is joined.
     """
     zones = lookup.select(F.col("LocationID").alias("location_id")).distinct()
-    parts = []
-    for role, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
-        counts = (
-            current.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("int").alias("location_id"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        parts.append(counts.join(zones, "location_id", "left_anti").select(F.lit(role).alias("role"), "location_id", "rows"))
-    return parts[0].unionByName(parts[1])
+    place = lambda role, column: F.struct(F.lit(role).alias("role"), F.col(column).cast("int").alias("location_id"))
+    places = current.select(F.inline(F.array(place("pickup", "PULocationID"), place("dropoff", "DOLocationID")))).where("location_id is not null")
+    counts = places.groupBy("role", "location_id").agg(F.count("*").alias("rows"))
+    return counts.join(zones, "location_id", "left_anti").select("role", "location_id", "rows")
 
 
 def late_pickups_by_month(current: DataFrame) -> DataFrame:
@@ -229,10 +224,10 @@ def vendor_feed_quality(current: DataFrame) -> DataFrame:
     )
 
 
-def delivery_changes(raw_with_month: DataFrame, pairs: DataFrame) -> DataFrame:
+def delivery_changes(raw: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rows removed and added between each superseded delivery and its month's current one.
 
-    ``raw_with_month`` holds all deliveries' rows; ``pairs`` holds (source_month,
+    ``raw`` holds all deliveries' rows; ``pairs`` holds (source_month,
     old_delivery_id, new_delivery_id), one row per superseded delivery. Each raw row is
     tagged with the pairs it belongs to (old side -1, new side +1) through a broadcast of
     the pair list, so the raw data is scanned once. Rows are then compared as multisets by
@@ -247,7 +242,7 @@ def delivery_changes(raw_with_month: DataFrame, pairs: DataFrame) -> DataFrame:
         )
     )
     # Two rows per superseded delivery: broadcast after a row-count check on the pair list.
-    tagged = raw_with_month.select("delivery_id", *TRIP_COLUMNS).join(
+    tagged = raw.select("delivery_id", *TRIP_COLUMNS).join(
         bounded_broadcast(membership, MAX_BROADCAST_PAIRS), "delivery_id"
     )
     copies = tagged.groupBy("source_month", "old_delivery_id", "new_delivery_id", *TRIP_COLUMNS).agg(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.sizing import bounded_broadcast
+from tripmart.functions.sizing import bounded_broadcast, file_versions
 from tripmart.operators import fare_model as fm
 from tripmart.operators.star import MAX_BROADCAST_ZONES
 from tripmart.operators.dimensions import dim_zones
@@ -39,8 +39,10 @@ def trained_model(
     max_depth: int = fm.DEFAULT_DEPTH,
     seed: int = fm.DEFAULT_SEED,
 ) -> fm.TrainedFareModel:
-    """The fare model trained on the folder's valid trips, fitted once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), max_iter, max_depth, seed)
+    """The fare model trained on the folder's valid trips, fitted once per application and version of its files."""
+    tables = TripTables(spark, data_dir)
+    files = (file_versions(tables.raw()), file_versions(tables.deliveries()))
+    key = (spark.sparkContext.applicationId, files, max_iter, max_depth, seed)
     if key not in _fitted:
         _fitted[key] = fm.train_fare_model(_valid_with_time(spark, data_dir), max_iter=max_iter, max_depth=max_depth, seed=seed)
     return _fitted[key]

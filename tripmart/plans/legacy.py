@@ -11,7 +11,7 @@ from tripmart.operators import legacy, validate
 from tripmart.plans.sql_parts import CURRENT_TRIPS_CTE, RULES, TRIP_COLUMN_LIST, VALID_CONDITION, with_ctes
 from tripmart.schemas import RAW_TRIP_SCHEMA, TRIP_COLUMNS
 from tripmart.session import job_dir
-from tripmart.sources.trips import TripTables, current_trips, superseded_deliveries, to_declared_schema, with_source_month
+from tripmart.sources.trips import TripTables, compared_deliveries, current_trips, superseded_deliveries, to_declared_schema, with_source_month
 from tripmart.sources.warehouse import write_validated
 
 
@@ -76,7 +76,8 @@ QUARANTINE_LEGACY_TRIPS_SQL = with_ctes(
 def changed_trips_by_feed_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which older-format trips each re-sent month added, removed or changed, and in which columns."""
     tables = TripTables(spark, data_dir)
-    return legacy.changed_trips(tables.legacy(), superseded_deliveries(tables.deliveries()))
+    superseded = superseded_deliveries(tables.deliveries())
+    return legacy.changed_trips(compared_deliveries(tables.legacy(), superseded), superseded)
 
 
 _COMPARED = """VendorID tpep_pickup_datetime tpep_dropoff_datetime passenger_count trip_distance RatecodeID store_and_fwd_flag

@@ -28,7 +28,7 @@ from tripmart.plans.sql_parts import (
 )
 from tripmart.schemas import TRIP_COLUMNS
 from tripmart.session import job_dir
-from tripmart.sources.trips import TripTables, superseded_deliveries, with_source_month
+from tripmart.sources.trips import TripTables, compared_deliveries, superseded_deliveries
 from tripmart.sources.warehouse import write_validated
 
 
@@ -273,9 +273,8 @@ LATE_PICKUPS_BY_MONTH_SQL = with_ctes(
 
 def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TripTables(spark, data_dir)
-    deliveries = tables.deliveries()
-    raw = with_source_month(tables.raw(), deliveries, current_only=False)
-    return quality.delivery_changes(raw, superseded_deliveries(deliveries))
+    superseded = superseded_deliveries(tables.deliveries())
+    return quality.delivery_changes(compared_deliveries(tables.raw(), superseded), superseded)
 
 
 DELIVERY_CHANGES_SQL = with_ctes(

@@ -125,6 +125,16 @@ def superseded_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def compared_deliveries(raw: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Rows of the superseded deliveries and of those that replaced them.
+
+    Up to ``MAX_INLINE_DELIVERIES`` pairs are handed to the scan as a list of ids, so other
+    months are not read. More pairs leave ``raw`` as it is, for the caller's join to select from.
+    """
+    pairs = collect_if_small(superseded.select("old_delivery_id", "new_delivery_id"), MAX_INLINE_DELIVERIES)
+    return raw if pairs is None else raw.where(F.col("delivery_id").isin(sorted({delivery for pair in pairs for delivery in pair})))
+
+
 def with_source_month(raw: DataFrame, deliveries: DataFrame, current_only: bool = True) -> DataFrame:
     """Attach each row's ``source_month``; with ``current_only`` drop rows of superseded deliveries.
 
