@@ -10,12 +10,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from frames import same_bag
 from tripmart.operators import reports
 from tripmart.operators.facts import assign_trip_ids, fact_trips
 from tripmart.operators.quality import AuditFailure, delivery_changes
-from tripmart.operators.star import star_from_tables
+from tripmart.operators.star import read_star, star_from_tables
 from tripmart.functions.rules import is_valid
 from tripmart.operators.validate import valid_trips
+from tripmart.plans import reports as report_jobs
 from tripmart.plans import warehouse
 from tripmart.plans.sql_parts import FACTS_CTE, with_ctes
 from tripmart.schemas import FACT_COLUMNS, TRIP_COLUMNS
@@ -151,6 +153,9 @@ def test_refresh_twice_equals_one_run_and_publishes(spark, tiny, scratch):
     assert _bag(wh.read_warehouse(spark, scratch, "fact_trips"), ["trip_id"] + FACT_COLUMNS) == facts_first
     ids = sorted(r[0] for r in wh.read_warehouse(spark, scratch, "fact_trips").select("trip_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+    published = reports.revenue_by_hour(read_star(spark, scratch)).toPandas()
+    ok, msg = same_bag(published, report_jobs.revenue_by_hour(spark, tiny).toPandas())
+    assert ok, msg
 
 
 class MissingZone(TripTables):

@@ -155,11 +155,13 @@ def enriched_trips(star: Star) -> DataFrame:
 
 
 def read_star(spark, root: str) -> Star:
-    """The star of the newest published warehouse run under ``root`` (see plans.warehouse)."""
-    from tripmart.sources.warehouse import read_warehouse
+    """The star of the newest published warehouse run under ``root``, all tables from that one run."""
+    from tripmart.sources.warehouse import published_run, read_warehouse
+
+    run_id = published_run(spark, root)
 
     def table(name: str) -> DataFrame:
-        return read_warehouse(spark, root, name)
+        return read_warehouse(spark, root, name, run_id)
 
     return Star(
         facts=table("fact_trips"),

@@ -181,9 +181,9 @@ def published_run(spark: SparkSession, root: str) -> str | None:
     return spark.read.parquet(marker).agg(F.max("run_id")).first()[0]
 
 
-def read_warehouse(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table of the newest published warehouse run."""
-    run_id = published_run(spark, root)
+def read_warehouse(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:
+    """A table of one published warehouse run, by default the newest."""
+    run_id = run_id or published_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no published warehouse run under {root}")
     return spark.read.parquet(run_path(root, run_id, table))
