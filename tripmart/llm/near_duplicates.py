@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.bytetext import LOWER, NOT_SPACE, SpanHashes, as_long, lists, mix, shingle_hashes, text_slices, words
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import saved
+from tripmart.llm.tables import saved, thinned
 
 SHINGLE = 5
 SYMBOLS = 32
@@ -79,10 +79,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text beside the row's other columns."""
     for batch in batches:
         for begin, end, data, offsets in text_slices(batch.column(0)):
             sets = _shingle_sets(data, offsets)
-            yield pa.RecordBatch.from_arrays([batch.column(1).slice(begin, end - begin), lists(as_long(np.concatenate(sets)), np.array([len(s) for s in sets]))], names=["id", "shingles"])
+            shingles = lists(as_long(np.concatenate(sets)), np.array([len(s) for s in sets]))
+            yield pa.RecordBatch.from_arrays([shingles, *(c.slice(begin, end - begin) for c in batch.columns[1:])], names=["shingles", *batch.schema.names[1:]])
 
 
 def _errors(x: str, y: str) -> F.Column:
@@ -119,25 +121,28 @@ def near_duplicate_components(spark: SparkSession, documents: DataFrame, percent
     )
     filled = rows.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_a", "set_b"]
-    classes = saved(spark, filled.groupBy(*same).agg(F.min("doc_id").alias("node")), "shingle-classes")
-    nodes = filled.join(classes, same).where("doc_id = node").select("node", F.col("n_shingles").alias("n"), *_SKETCH, "keys")
-    members = nodes.select(F.explode("keys").alias("key"), F.col("node").alias("id"), "n", *_SKETCH)
-    met = members.groupBy("key").agg(F.count("*").alias("times"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    first = F.min(F.struct(F.col("doc_id").alias("node"), *_SKETCH, "keys"))
+    classes = saved(spark, filled.groupBy(*same).agg(first.alias("first")).select(*same, "first.*"), "shingle-classes")
+    # Only numbers are exploded; sketches and texts join the few documents that meet others.
+    members = classes.select(F.explode("keys").alias("key"), F.col("node").alias("id"))
     # Written first: a join of two plain shuffles can split a key that holds many rows.
-    met = saved(spark, met.select("key", "times"), "shared-keys")
-    members = saved(spark, members.join(met, "key"), "signature-groups")
+    met = saved(spark, members.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "shared-keys")
+    members = saved(spark, thinned(members, met, ["key"]).join(met, "key"), "signature-groups")
     central = saved(spark, members.groupBy("id").agg(F.sum("times").alias("central")), "central-documents")
     members = members.drop("times").join(central, "id")
 
     centres = members.groupBy("key").agg(F.max_by("id", F.struct("central", "id")).alias("centre"))
-    met = saved(spark, members.join(centres, "key").select("centre", "id", "n", *_SKETCH).distinct(), "central-pairs")
-
-    wanted = met.select("id").distinct()
-    sets = documents.select("text", F.col("doc_id").alias("id")).join(wanted, "id").select("text", "id").mapInArrow(_full_sets, "id long, shingles array<long>")
-    sets = saved(spark, sets.dropDuplicates(["id"]), "shingle-sets")
-    less, more = F.array_except("of_centre", "own"), F.array_except("own", "of_centre")
-    apart = met.join(sets.withColumnRenamed("shingles", "own"), "id").join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("of_centre")), "centre")
-    apart = saved(spark, apart.select("centre", "id", "n", *_SKETCH, F.size("of_centre").alias("size"), less.alias("less"), more.alias("more")), "set-differences")
+    met = members.join(centres, "key").groupBy("id").agg(F.collect_set("centre").alias("centres"))
+    met = saved(spark, met.join(classes.select(F.col("node").alias("id"), *_SKETCH), "id"), "documents-by-centre")
+
+    texts = thinned(documents.select("text", F.col("doc_id").cast("long").alias("id")), met, ["id"]).join(met, "id").dropDuplicates(["id"])
+    fields = ", ".join(f"{c} long" for c in _SKETCH)
+    sets = texts.select("text", "id", "centres", *_SKETCH).mapInArrow(_full_sets, f"shingles array<long>, id long, centres array<long>, {fields}")
+    sets = saved(spark, sets, "shingle-sets").withColumn("centre", F.explode("centres"))
+    less, more = F.array_except("of_centre", "shingles"), F.array_except("shingles", "of_centre")
+    apart = sets.drop("centres").join(sets.where("id = centre").select("centre", F.col("shingles").alias("of_centre")), "centre")
+    apart = apart.select("centre", "id", F.size("shingles").alias("n"), *_SKETCH, F.size("of_centre").alias("size"), less.alias("less"), more.alias("more"))
+    apart = saved(spark, apart, "set-differences")
 
     def similar(both: F.Column, n: F.Column) -> F.Column:
         return both * 100 >= (n - both) * percent
@@ -157,7 +162,7 @@ def near_duplicate_components(spark: SparkSession, documents: DataFrame, percent
     if not rest.isEmpty():
         labels = connected_components(spark, links.unionByName(rest))
 
-    by_class = classes.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    by_class = classes.select(*same, "node").join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return rows.select("doc_id", *same).join(by_class, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tripmart.session import job_dir
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Words of 64 bits in the filter that ``thinned`` broadcasts: at most 262,144 rows of two numbers.
+FILTER_WORDS = 1 << 18
 
 
 def saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
@@ -41,6 +43,20 @@ def small_enough(frame: DataFrame, most: int) -> bool:
     return frame.limit(most + 1).count() <= most
 
 
+def thinned(frame: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``frame`` without most of the rows whose ``keys`` are not in ``wanted``, for use before a join on them.
+
+    The wanted keys set bits by their hash in a filter of bounded size, which every task gets. No
+    wanted row is lost; a full filter only lets more of the others through to the join.
+    """
+    bit = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(bit, 6), F.lit(FILTER_WORDS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    met = frame.join(F.broadcast(words), word == F.col("filter_word"))
+    return met.where(F.col("filter_bits").bitwiseAND(mask) != 0).drop("filter_word", "filter_bits")
+
+
 def running_total(frame: DataFrame, group: str, part: str, order: list[str], amount: str, out: str) -> DataFrame:
     """``frame`` with the sum of ``amount`` over earlier rows of the group, in the order of parts, then of ``order``.
 
