@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.bytetext import ALPHANUMERIC, LOWER, SpanHashes, as_long, lists, ranges, shingle_hashes, text_slices, words
-from tripmart.llm.tables import doc_key, saved, small_enough, text_tag
+from tripmart.llm.tables import doc_key, saved, small_enough, text_tag, thinned
 
 WINDOW = 10
 GRAM = 5
@@ -155,7 +155,7 @@ def benchmark_hits(spark: SparkSession, documents: DataFrame, benchmark: DataFra
     met = saved(spark, met, "benchmark-meetings")
     candidates = met.join(texts, "item_id").groupBy("doc_key", "tag").agg(F.collect_set(F.struct("item_id", "item_text")).alias("met"))
     return (
-        documents.join(candidates, ["doc_key", "tag"]).select("text", "met", "doc_key", "tag")
+        thinned(documents, met, ["doc_key", "tag"]).join(candidates, ["doc_key", "tag"]).select("text", "met", "doc_key", "tag")
         .mapInArrow(_extend, "n_hit long, items array<string>, doc_key long, tag int")
         .where("n_hit > 0").dropDuplicates(["doc_key", "tag"])
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.bytetext import SpanHashes, as_long, ranges, text_slices
-from tripmart.llm.tables import doc_key, saved, text_tag
+from tripmart.llm.tables import doc_key, saved, text_tag, thinned
 
 LENGTH = 200
 REACH = 80
@@ -121,7 +121,7 @@ def repeated_starts(spark: SparkSession, documents: DataFrame, length: int = LEN
     )
     # Written first: a join of two plain shuffles can split a group that holds many rows.
     groups = saved(spark, parsed.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared"), "shared-anchors")
-    phrases = saved(spark, parsed.join(groups, "shared"), "shared-phrases")
+    phrases = saved(spark, thinned(parsed, groups, ["shared"]).join(groups, "shared"), "shared-phrases")
 
     place = F.struct("doc_key", "tag", "start")
     contexts = phrases.groupBy("shared", "context").agg(F.count("*").alias("n"), F.min(place).alias("place"))
