@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import running_total, saved
+from tripmart.llm.tables import running_total, saved, text_tag
 
 BLOCK_WORDS = 512
 #: Weights given to the sources in their order, over and over.
@@ -75,13 +75,13 @@ def mix_slots(spark: SparkSession, targets: DataFrame, block: int = BLOCK_WORDS)
 def mix_sources(spark: SparkSession, documents: DataFrame, block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The documents' places and the pieces of the mix, for rows of (doc_id, source, text).
 
-    Places: doc_id, rank, size (words), source_size, target and start, where the document begins
+    Places: doc_id, tag (of the text), rank, size (words), source_size, target and start, where the document begins
     in its source's order; a document is named by rank and start. Pieces: slot, rank, start and
     the words first to until (exclusive) of the document that the slot takes. Null and empty texts
     have no words and no pieces; documents without a source are a source of their own.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = saved(spark, documents.select("doc_id", "source", size.alias("size")), "mix-sizes")
+    sized = saved(spark, documents.select("doc_id", "source", text_tag(), size.alias("size")), "mix-sizes")
     targets = saved(spark, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     shuffled = F.xxhash64(F.lit(5), "doc_id")
     ranked = (
@@ -89,7 +89,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, block: int = BLOCK_WO
         .withColumn("shuffled", shuffled).withColumn("part", F.pmod("shuffled", F.lit(_PARTS)))
     )
     places = running_total(ranked, "rank", "part", ["shuffled", "doc_id", "size"], "size", "start")
-    places = saved(spark, places.select("doc_id", "rank", "size", "source_size", "target", "start"), "mix-places")
+    places = saved(spark, places.select("doc_id", "tag", "rank", "size", "source_size", "target", "start"), "mix-places")
     blocks = places.where("size > 0").select(
         "rank", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block")
     )
@@ -112,7 +112,6 @@ def mixed_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The documents that the mix takes, each with ``taken``, its words in the mix with repeats counted."""
     places, pieces = mix_sources(spark, documents)
     taken = pieces.groupBy("rank", "start").agg(F.sum(F.col("until") - F.col("first")).alias("taken"))
-    taken = places.where("size > 0").join(taken, ["rank", "start"]).groupBy(F.col("doc_id").alias("of"), F.col("size").alias("words")).agg(F.max("taken").alias("taken"))
-    words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    rows = documents.select(F.struct(*[c for c in documents.columns if c != "taken"]).alias("row"), F.col("doc_id"), words.alias("size"))
-    return rows.join(taken, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("size") == F.col("words"))).select("row.*", "taken")
+    taken = places.where("size > 0").join(taken, ["rank", "start"]).groupBy(F.col("doc_id").alias("of"), "tag").agg(F.max("taken").alias("taken"))
+    rows = documents.select(F.struct(*[c for c in documents.columns if c != "taken"]).alias("row"), "doc_id", text_tag().alias("own_tag"))
+    return rows.join(taken, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("own_tag") == F.col("tag"))).select("row.*", "taken")
