@@ -6,6 +6,8 @@ import hashlib
 import math
 import random
 
+import numpy as np
+
 from tripmart.llm import chat, nearest, warc
 
 
@@ -23,6 +25,19 @@ def test_nearest_vectors(spark):
     assert nearest.nearest_vectors(spark, vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_no_neighbour_is_missed_among_many(spark):
+    # Random directions, and a dense cluster that holds a third of the rows.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(30_000, 48))
+    x[::3] = x[0] + 0.001 * x[::3]
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.nearest_vectors(spark, vectors, vectors.where("vec_id % 500 = 0")).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    away = {q: ((x - x[q]) ** 2).sum(axis=1) for q in range(0, len(x), 500)}
+    assert got == {q: np.argsort(d)[1:11].tolist() for q, d in away.items()}
+
+
 def test_archive_round_trip(spark):
     long_page = "<p>é\r\n\r\n</p>" * 30
     rows = [(3, "http://a.example/x", long_page), (1, "http://b.example/y?z", long_page), (2, None, None), (4, "http://a.example/x", "short"), (5, "http://c.example", "short"), (6, "u\nv", "")]

@@ -1,27 +1,26 @@
-"""Approximate nearest neighbours by a forest of sorted hash strings.
+"""Nearest neighbours of vectors, exactly: every query is measured against every vector.
 
-Each tree gives every vector a string of symbols, a symbol being the axis (and side) of a random
-rotation to which the vector's direction is closest. The strings are sorted. Around a query's
-place in a tree lie the vectors with which it shares the longest prefix; going further out
-ascends to shorter prefixes, in all trees alike, until ``REACH`` vectors on either side are seen.
-
-The sorted arrays hold one byte per component, which ranks the vectors seen; the best are then
-measured on the original vectors. Equal vectors are searched once and share one entry.
+Vectors whose directions are close to random have no order or grouping that would lead a search
+to their neighbours, so nothing is left out. Vectors and queries are dealt into blocks of bounded
+size, and each pair of blocks is one matrix product. Its distances, with a bound on their rounding
+errors, leave a few vectors for each query, which are then measured directly.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import running_total, saved
+from tripmart.llm.tables import saved
 
-TREES = 40
-SYMBOLS = 4
-REACH = 500
-_SYMBOL_BITS = 10
+#: Numbers that a block of vectors or queries, or the distances at hand, hold at most, or about so.
+BLOCK_NUMBERS = 1 << 23
+#: Vectors are dealt into at least as many blocks, so that small tables are shared out too.
+LEAST_BLOCKS = 32
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -33,109 +32,65 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.size("embedding") == (length["n"] if length else 0))
 
 
-def _rotations(size: int) -> np.ndarray:
-    rng = np.random.default_rng(3)
-    axes = min(size, 1 << (_SYMBOL_BITS - 1))
-    return np.stack([np.linalg.qr(rng.normal(size=(size, size)))[0][:, :axes] for _ in range(TREES * SYMBOLS)]).astype(np.float32)
-
-
-def _encode(size: int):
-    """Per vector a byte per component behind its scale, and its string in every tree."""
-
-    def run(batches):
-        turns = _rotations(size)
-        for batch in batches:
-            for low in range(0, batch.num_rows, 2000):
-                part = batch.slice(low, 2000)
-                x = part.column(1).flatten().to_numpy().reshape(-1, size)
-                scale = (np.abs(x).max(axis=1, keepdims=True) / 127).astype(np.float32)
-                scale = np.maximum(scale, np.finfo(np.float32).tiny)
-                codes = np.hstack([scale.view(np.uint8), np.rint(x / scale).clip(-127, 127).astype(np.int8).view(np.uint8)])
-                unit = (x / np.abs(x).max(axis=1, keepdims=True)).astype(np.float32)
-                strings = np.zeros((len(x), TREES), np.int64)
-                for k, turn in enumerate(turns):
-                    turned = unit @ turn
-                    axis = np.abs(turned).argmax(axis=1)
-                    symbol = 2 * axis + (turned[np.arange(len(x)), axis] > 0)
-                    strings[:, k // SYMBOLS] = strings[:, k // SYMBOLS] << _SYMBOL_BITS | symbol
-                rows = pa.ListArray.from_arrays(pa.array(np.arange(0, strings.size + 1, TREES, dtype=np.int32)), pa.array(strings.ravel()))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([c.tobytes() for c in codes], pa.binary()), rows], names=["id", "code", "strings"])
-
-    return run
-
-
-def _decode(codes: pa.ChunkedArray) -> np.ndarray:
-    raw = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-    return np.ascontiguousarray(raw[:, :4]).view(np.float32) * raw[:, 4:].view(np.int8)
-
-
-def _rank(most: int):
-    """The ``most`` closest of one stretch of a tree for each query near it."""
-
-    def run(stretch: pa.Table, queries: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        if stretch.num_rows and queries.num_rows:
-            x, ids, at = _decode(stretch["code"]), stretch["id"].to_numpy(), stretch["place"].to_numpy()
-            parts = []
-            for low in range(0, queries.num_rows, 1000):
-                some = queries.slice(low, 1000)
-                y = _decode(some["code"])
-                away = (y**2).sum(axis=1)[:, None] - 2 * y @ x.T + (x**2).sum(axis=1)
-                away[np.abs(some["place"].to_numpy()[:, None] - at) > REACH] = np.inf
-                best = np.argpartition(away, min(most, len(x)) - 1, axis=1)[:, :most]
-                near = np.take_along_axis(away, best, axis=1)
-                keep = np.isfinite(near)
-                parts.append((np.repeat(some["id"].to_numpy(), keep.sum(axis=1)), ids[best][keep], near[keep].astype(float)))
-            found = [np.concatenate(c) for c in zip(*parts, strict=True)]
-        return pa.table({"query": found[0], "near": found[1], "away": found[2]})
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ids = rows["vec_id"].to_numpy()
+    return ids, rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+
+
+def _nearest(k: int):
+    """The ``k`` nearest ids of one block of vectors for each query of one block of queries."""
+
+    def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if vectors.num_rows and queries.num_rows:
+            (ids, x), (asked, y) = _matrix(vectors), _matrix(queries)
+            # So many rows hold k ids besides the query's own, even if some ids have several vectors.
+            enough = min(len(ids), k + 1 + len(ids) - len(np.unique(ids)))
+            scale = max(np.abs(x).max(), np.abs(y).max())
+            scaled = x / scale
+            squares, error = (scaled**2).sum(axis=1), 4 * (x.shape[1] + 4) * np.finfo(float).eps
+            step = max(1, BLOCK_NUMBERS // len(ids))
+            for low in range(0, len(asked), step):
+                part = y[low : low + step] / scale
+                norms = (part**2).sum(axis=1)[:, None] + squares
+                away = norms - 2 * part @ scaled.T
+                most = np.partition(away + error * norms, enough - 1, axis=1)[:, enough - 1]
+                for n, close in enumerate(away - error * norms <= most[:, None], low):
+                    at = np.flatnonzero(close & (ids != asked[n]))
+                    score = np.sqrt(((x[at] - y[n]) ** 2).sum(axis=1))
+                    order = np.lexsort((ids[at], score))
+                    first = np.sort(np.unique(ids[at][order], return_index=True)[1])[:k]
+                    best = order[first]
+                    found.append((np.full(len(best), asked[n]), ids[at][best], score[best]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     return run
 
 
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest vectors found for each query, itself left out.
+    """(query_id, rank, vec_id, score): the ``k`` nearest vectors of each query, itself left out.
 
     Both tables have vec_id and embedding; score is the Euclidean distance, ties go to the
     smaller vec_id. Rows without an id or with a null, zero or non-finite vector take no part,
     nor do vectors of another length than most. An id with several vectors counts by the nearest.
     """
-    marked = usable_vectors(vectors).withColumn("wanted", F.lit(False)).unionByName(usable_vectors(queries).withColumn("wanted", F.lit(True)))
-    same = [F.xxhash64("embedding").alias("same_a"), F.xxhash64(F.lit(1), "embedding").alias("same_b")]
-    marked = marked.select("vec_id", "wanted", "embedding", *same)
-    each = marked.groupBy("same_a", "same_b").agg(F.min("vec_id").alias("id"), F.first("embedding").alias("embedding"), F.min("wanted").alias("query_only"), F.max("wanted").alias("asked"))
-    # Ids of the same smallest member but different vectors must stay apart.
-    each = saved(spark, each.withColumn("id", F.xxhash64("id", "same_a", "same_b")), "distinct-vectors")
-    if each.isEmpty():
+    vectors = saved(spark, usable_vectors(vectors).distinct(), "distinct-vectors")
+    first = vectors.first()
+    if first is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    names = marked.select("vec_id", "wanted", "same_a", "same_b").distinct().join(each.select("same_a", "same_b", "id"), ["same_a", "same_b"])
-    smallest = Window.partitionBy("id").orderBy("vec_id")
-    members = names.where("not wanted").select("id", "vec_id").withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1).drop("n")
-    asked = names.where("wanted").select("id", F.col("vec_id").alias("query_id"))
-
-    size = len(each.first()["embedding"])
-    codes = saved(spark, each.select("id", "embedding").mapInArrow(_encode(size), "id long, code binary, strings array<long>"), "vector-strings")
-    codes = codes.join(each.select("id", "query_only", "asked"), "id")
-    entry = lambda rows, one: rows.select("id", "code", F.posexplode("strings").alias("tree", "string"), F.lit(one).alias("one"))
-    entries = entry(codes.where("not query_only"), 1).unionByName(entry(codes.where("asked"), 0))
-    entries = entries.withColumn("part", F.shiftright("string", _SYMBOL_BITS * (SYMBOLS - 2)))
-    placed = saved(spark, running_total(entries, "tree", "part", ["string", "id", "one"], "one", "place").select("tree", "place", "id", "code", "one"), "sorted-strings")
-    block = F.floor(F.col("place") / REACH)
-    stretches = placed.where("one = 1").withColumn("block", block)
-    near = placed.where("one = 0").withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
-    found = stretches.groupBy("tree", "block").cogroup(near.groupBy("tree", "block")).applyInArrow(_rank(2 * k + 2), "query long, near long, away double")
-    found = found.groupBy("query", "near").agg(F.min("away").alias("away"))
-    found = found.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy("away", "near"))).where(F.col("n") <= 4 * (k + 1))
-    found = saved(spark, found.select("query", "near"), "near-vectors")
-
-    a, b = (each.select(F.col("id").alias(x), F.col("embedding").alias(f"{x}_vector")) for x in ("query", "near"))
-    squares = F.zip_with("query_vector", "near_vector", lambda x, y: (x - y) * (x - y))
-    exact = found.join(a, "query").join(b, "near").select("query", "near", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda x, y: x + y)).alias("score"))
-    pairs = (
-        exact.join(members.withColumnRenamed("id", "near"), "near").join(asked.withColumnRenamed("id", "query"), "query")
-        .where("query_id <> vec_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    )
+    size = len(first["embedding"])
+    queries = saved(spark, usable_vectors(queries).where(F.size("embedding") == size).distinct(), "distinct-queries")
+    blocks, query_blocks = (math.ceil(rows.count() * size / BLOCK_NUMBERS) for rows in (vectors, queries))
+    blocks, query_blocks = max(LEAST_BLOCKS, blocks), max(1, query_blocks)
+
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    x = vectors.withColumn("block", dealt(blocks)).withColumn("query_block", every(query_blocks))
+    y = queries.withColumn("query_block", dealt(query_blocks)).withColumn("block", every(blocks))
+    found = x.groupBy("block", "query_block").cogroup(y.groupBy("block", "query_block")).applyInArrow(_nearest(k), "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
