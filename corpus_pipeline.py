@@ -1,8 +1,8 @@
 """From raw documents to a training mix: quality, near duplicates, benchmark passages, secrets, source weights.
 
 Every stage takes (spark, documents, folder) and works on all that the stage before it kept.
-All but the last return the columns of documents unchanged; the last adds ``taken``, the words
-that the mix takes of each document.
+All but the last return the columns of documents unchanged; the last returns the text of the mix in
+pieces, with ``slot`` and ``start`` for their order.
 """
 
 from __future__ import annotations

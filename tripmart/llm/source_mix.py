@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import running_total, saved, text_tag
+from tripmart.llm.tables import one_per_name, row_name, running_total, saved
 
 BLOCK_WORDS = 512
 #: Weights given to the sources in their order, over and over.
@@ -22,6 +22,8 @@ SHARE = 1.5
 #: Most times that any document is taken.
 MOST_REPEATS = 2
 _WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the space behind it, and the first one also with the space before it.
+_SPACED_WORD = rf"(?:^[\x20\x09-\x0D]+)?{_WORD}[\x20\x09-\x0D]*"
 _PARTS = 4096
 
 
@@ -75,21 +77,21 @@ def mix_slots(spark: SparkSession, targets: DataFrame, block: int = BLOCK_WORDS)
 def mix_sources(spark: SparkSession, documents: DataFrame, block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The documents' places and the pieces of the mix, for rows of (doc_id, source, text).
 
-    Places: doc_id, tag (of the text), rank, size (words), source_size, target and start, where the document begins
+    Places: doc_id, name (of the row), rank, size (words), source_size, target and start, where the document begins
     in its source's order; a document is named by rank and start. Pieces: slot, rank, start and
     the words first to until (exclusive) of the document that the slot takes. Null and empty texts
     have no words and no pieces; documents without a source are a source of their own.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = saved(spark, documents.select("doc_id", "source", text_tag(), size.alias("size")), "mix-sizes")
+    sized = saved(spark, documents.select("doc_id", "source", row_name("doc_id", "source", "text"), size.alias("size")), "mix-sizes")
     targets = saved(spark, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     shuffled = F.xxhash64(F.lit(5), "doc_id")
     ranked = (
         sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
         .withColumn("shuffled", shuffled).withColumn("part", F.pmod("shuffled", F.lit(_PARTS)))
     )
-    places = running_total(ranked, "rank", "part", ["shuffled", "doc_id", "size"], "size", "start")
-    places = saved(spark, places.select("doc_id", "tag", "rank", "size", "source_size", "target", "start"), "mix-places")
+    places = running_total(ranked, "rank", "part", ["shuffled", "doc_id", "size", "name"], "size", "start")
+    places = saved(spark, places.select("doc_id", "name", "rank", "size", "source_size", "target", "start"), "mix-places")
     blocks = places.where("size > 0").select(
         "rank", "start", "size", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block")
     )
@@ -109,9 +111,20 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents that the mix takes, each with ``taken``, its words in the mix with repeats counted."""
+    """The text of the mix: a row for each piece of a document that a slot takes, repeats included.
+
+    ``text`` is the piece, with the space between and behind its words; the other columns are
+    those of its document. The mix is read in the order of ``slot`` and, within a slot, ``start``.
+    """
     places, pieces = mix_sources(spark, documents)
-    taken = pieces.groupBy("rank", "start").agg(F.sum(F.col("until") - F.col("first")).alias("taken"))
-    taken = places.where("size > 0").join(taken, ["rank", "start"]).groupBy(F.col("doc_id").alias("of"), "tag").agg(F.max("taken").alias("taken"))
-    rows = documents.select(F.struct(*[c for c in documents.columns if c != "taken"]).alias("row"), "doc_id", text_tag().alias("own_tag"))
-    return rows.join(taken, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("own_tag") == F.col("tag"))).select("row.*", "taken")
+    places = places.where("size > 0").select("rank", "start", "name")
+    taken = places.join(pieces, ["rank", "start"]).groupBy("name").agg(F.collect_list(F.struct("slot", "start", "first", "until")).alias("pieces"))
+    taken = saved(spark, taken, "mix-pieces")
+    others = F.struct(*[c for c in documents.columns if c not in ("text", "slot", "start")])
+    rows = documents.select(others.alias("row"), "text", row_name("doc_id", "source", "text")).join(taken, "name")
+    cut = lambda words, p: F.array_join(F.slice(words, (p["first"] + 1).cast("int"), (p["until"] - p["first"]).cast("int")), "")
+    # The array of one element has the text split once, not once for each piece.
+    split = F.array(F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0)))
+    each = F.transform(split, lambda words: F.transform("pieces", lambda p: F.struct(p["slot"].alias("slot"), p["start"].alias("start"), cut(words, p).alias("text"))))
+    mixed = one_per_name(rows, places).select("row", F.explode(F.flatten(each)).alias("piece"))
+    return mixed.select("row.*", "piece.*").select(*[c for c in documents.columns if c not in ("slot", "start")], "slot", "start")

@@ -38,6 +38,17 @@ def text_tag() -> F.Column:
     return F.hash(F.coalesce(F.col("text"), F.lit(""))).alias("tag")
 
 
+def row_name(*columns: str) -> F.Column:
+    """A number of 64 bits that only rows with the same values in ``columns`` share, nulls included."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c).isNull(), F.col(c))]).alias("name")
+
+
+def one_per_name(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """One row for each ``name``; ``names`` has those of all rows, and tells whether any is repeated."""
+    repeated = names.groupBy("name").count().where("count > 1")
+    return rows if repeated.isEmpty() else rows.dropDuplicates(["name"])
+
+
 def small_enough(frame: DataFrame, most: int) -> bool:
     """Whether a table has at most ``most`` rows, reading no more than one row beyond it."""
     return frame.limit(most + 1).count() <= most
