@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.bytetext import LOWER, NOT_SPACE, SpanHashes, as_long, lists, mix, shingle_hashes, text_slices, words
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import saved, thinned
+from tripmart.llm.tables import one_per_name, row_name, saved, thinned
 
 SHINGLE = 5
 SYMBOLS = 32
@@ -176,9 +176,14 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate component, the one with the smallest doc_id; columns unchanged.
 
-    Rows without doc_id all stay.
+    Different texts that share a doc_id are documents of their own, and so are texts without one,
+    which stay only where no document of their component has a doc_id. Of fully repeated rows one stays.
     """
-    found = near_duplicate_components(spark, documents)
-    dropped = saved(spark, found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct(), "near-copies")
-    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").alias("copy"))
-    return rows.join(dropped, "copy", "left_anti").select("row.*")
+    named = documents.select("text", row_name("doc_id", "text").alias("doc_id"))
+    found = near_duplicate_components(spark, named).select(F.col("doc_id").alias("name"), "component_id").distinct()
+    names = saved(spark, documents.select("doc_id", row_name("doc_id", "text")), "document-names")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "name"))
+    kept = names.join(found, "name").groupBy("component_id").agg(first.alias("first")).select("first.name")
+    kept = saved(spark, kept, "kept-documents")
+    rows = documents.select(F.struct(*documents.columns).alias("row"), row_name("doc_id", "text"))
+    return one_per_name(thinned(rows, kept, ["name"]).join(kept, "name", "left_semi"), names).select("row.*")
