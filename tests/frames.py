@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import io
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -29,6 +31,13 @@ def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def plan_of(df) -> str:
+    out = io.StringIO()
+    with redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 def _norm(v, digits: int):
     if v is None:
         return None

@@ -14,9 +14,10 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tripmart.operators import fare_model as fm
+from tripmart.operators.fare_tuning import tune_fare_model
 from tripmart.operators.validate import valid_trips
 from tripmart.schemas import REQUEST_SCHEMA
-from tripmart.sources.trips import TripTables
+from tripmart.sources.trips import TripTables, with_row_place
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,34 @@ def test_split_is_complete_disjoint_and_reproducible(trips):
     assert dealt_anew.exceptAll(split).isEmpty() and split.exceptAll(dealt_anew).isEmpty()
 
 
+def test_repeated_rows_are_drawn_one_by_one_and_keep_their_side(spark, scratch):
+    path = os.path.join(scratch, "repeated")
+    spark.range(0, 3000, 1, 3).selectExpr("1.5D as trip_distance", "id as VendorID").withColumn("VendorID", F.lit(1)).write.parquet(path)
+    scan = with_row_place(spark.read.parquet(path))
+    split = fm.train_test_split(scan, (0.8, 0.2), 7)
+    assert split.columns == ["trip_distance", "VendorID", "split"]
+    assert 450 < split.where("split = 'test'").count() < 750
+
+    def sides(rows):
+        drawn = rows.select("row_place", fm.row_draw(rows, 7).alias("draw"))
+        return {r[0]: r[1] for r in drawn.collect()}
+
+    assert len(sides(scan)) == 3000
+    assert sides(scan.repartition(5)) == sides(scan)
+
+
+def test_tuning_chooses_by_training_rows_alone(trips):
+    some = trips.where("PULocationID < 60")
+    options = dict(depths=(1, 3), steps=(0.1, 0.5), trees=3, folds=2, partitions=4)
+    tuned = tune_fare_model(some, **options)
+    assert len(tuned.errors) == 4 and tuned.chosen == min(tuned.errors, key=tuned.errors.get)
+    assert tuned.trained.rmse < tuned.trained.baseline_rmse
+    assert tuned.trained.model.stages[-1].getMaxDepth() == tuned.chosen[0]
+    training_only = fm.train_test_split(some).where("split = 'train'").drop("split")
+    alone = tune_fare_model(training_only, **options)
+    assert alone.errors == pytest.approx(tuned.errors) and alone.trained.test_rows == 0
+
+
 def test_model_beats_the_mean_and_counts_add_up(small_model, trips):
     assert small_model.train_rows + small_model.test_rows == trips.count()
     assert small_model.rmse < small_model.baseline_rmse

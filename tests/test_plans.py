@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
-
+from frames import plan_of
 from tripmart.operators import reports
 from tripmart.operators.star import star_from_tables
 from tripmart.operators.validate import valid_trips
 from tripmart.sources.trips import TripTables
 
 
-def plan_of(df) -> str:
-    out = io.StringIO()
-    with redirect_stdout(out):
-        df.explain("formatted")
-    return out.getvalue()
-
-
 def final_plan_of(df) -> str:
     """The adaptive plan Spark actually ran: execute, then keep only the final plan's text."""
     df.collect()

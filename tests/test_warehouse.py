@@ -10,10 +10,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from frames import same_bag
+from frames import plan_of, same_bag
 from tripmart.operators import reports
 from tripmart.operators.facts import assign_trip_ids, fact_trips
-from tripmart.operators.quality import AuditFailure, delivery_changes
+from tripmart.operators.quality import AuditFailure, delivery_changes, rows_without_own_id
 from tripmart.operators.star import read_star, star_from_tables
 from tripmart.functions.rules import is_valid
 from tripmart.operators.validate import valid_trips
@@ -62,6 +62,16 @@ def test_trip_ids_over_split_scan_without_copy(spark, sf001):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
+def test_numbering_a_scan_copies_nothing_and_notices_another_split(spark, tiny):
+    facts = fact_trips(valid_trips(TripTables(spark, tiny).current()))
+    assert "ExistingRDD" not in plan_of(assign_trip_ids(facts, materialize=False))
+    # Rows drawn anew in each pass stand for partitions that differ between the two.
+    coin = F.udf(lambda: os.urandom(1)[0] < 128, "boolean").asNondeterministic()
+    unstable = spark.range(0, 10_000, 1, 4).where(coin()).select(*[F.lit(None).alias(c) for c in FACT_COLUMNS])
+    with pytest.raises(Exception, match="split differently"):
+        assign_trip_ids(unstable, materialize=False).collect()
+
+
 def test_append_twice_doubles_rows_and_continues_ids(spark, tiny, scratch):
     target = os.path.join(scratch, "fact_trips")
     tables = TripTables(spark, tiny)
@@ -112,7 +122,7 @@ def test_landing_is_idempotent_and_drops_superseded(spark, tiny, scratch):
     raw_zone = os.path.join(scratch, "raw")
     warehouse.land_deliveries(tables, raw_zone)
     once = _bag(warehouse.read_raw_zone(spark, raw_zone), TRIP_COLUMNS + ["source_month"])
-    warehouse.land_deliveries(tables, raw_zone)
+    assert warehouse.land_deliveries(tables, raw_zone) == []
     assert _bag(warehouse.read_raw_zone(spark, raw_zone), TRIP_COLUMNS + ["source_month"]) == once
     current = _bag(tables.current(), TRIP_COLUMNS + ["source_month"])
     assert once == current
@@ -380,6 +390,15 @@ def test_primary_key_audit_counts_repeated_and_missing_keys(spark, tiny):
     assert got["fact_trips"] == 3 and got["dim_zones"] == 0
 
 
+def test_ids_are_counted_by_words_of_bits(spark):
+    ids = [0, 63, 64, 64, -1, -64, -65, None, None, 2**62, 2**63 - 1, -(2**63), -(2**63)]
+    df = spark.createDataFrame([(i,) for i in ids], "k bigint").repartition(3)
+    counted = rows_without_own_id(df, "k")
+    assert counted.first()[0] == len(ids) - len(set(ids) - {None})
+    assert "bit_or" in plan_of(counted) and "hashpartitioning(k#" not in plan_of(counted)
+    assert rows_without_own_id(df.limit(0), "k").first()[0] == 0
+
+
 def test_mixed_trip_files_are_cast_to_the_declared_schema(spark, scratch):
     import pyarrow as pa
     import pyarrow.parquet as pq

@@ -51,9 +51,12 @@ def assign_trip_ids(facts: DataFrame, start: int = 1, materialize: bool = True)
     per partition) gives each partition's first id, which is broadcast back. The work is
     two narrow passes plus one aggregation of at most one row per partition per task.
 
-    Both passes must see the same rows in the same partitions, so by default the input is
-    first checkpointed to the shared checkpoint folder; pass ``materialize=False`` when
-    ``facts`` is already a plain scan of stored files.
+    Both passes must find as many rows in every partition, so by default the input is first
+    checkpointed to the shared checkpoint folder. Pass ``materialize=False`` when ``facts`` is a
+    scan of stored files with filters, projections and broadcast joins: a row's place in its
+    files then gives its id, and nothing is copied first. Should the second pass split the files
+    in another way (small files after a change of executors), the job fails rather than give
+    an id twice, and can be run again.
     """
     if materialize:
         ensure_checkpoint_dir(facts.sparkSession)
@@ -67,9 +70,11 @@ def assign_trip_ids(facts: DataFrame, start: int = 1, materialize: bool = True)
     sizes = with_pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
+        "_n",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     ).fillna(0, subset=["_before"])
-    return with_pos.join(F.broadcast(offsets), "_part").select(
-        (F.lit(start).cast("bigint") + F.col("_before") + F.col("_pos")).alias("trip_id"),
-        *FACT_COLUMNS,
+    # All rows are there in both passes, so if no partition has grown, none has shrunk either.
+    trip_id = F.when(F.col("_pos") < F.col("_n"), F.lit(start).cast("bigint") + F.col("_before") + F.col("_pos")).otherwise(
+        F.raise_error(F.lit("the input was split differently while its rows were numbered; run the job again"))
     )
+    return with_pos.join(F.broadcast(offsets), "_part", "left").select(trip_id.alias("trip_id"), *FACT_COLUMNS)

@@ -15,13 +15,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import request_audit_checks
 from tripmart.operators.quality import audit_trips, raise_on_violations
 from tripmart.session import ensure_checkpoint_dir
-from tripmart.schemas import TRIP_COLUMNS
+from tripmart.schemas import ROW_PLACE, TRIP_COLUMNS
 
 CATEGORICAL = ["RatecodeID", "payment_type", "PULocationID", "DOLocationID", "pickup_hour", "pickup_dayofweek"]
 NUMERIC = ["passenger_count", "trip_distance", "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
@@ -49,13 +49,23 @@ def time_features(trips: DataFrame) -> DataFrame:
 def train_test_split(df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = DEFAULT_SEED) -> DataFrame:
     """Adds ``split`` ('train' or 'test'): each row independently, test with probability w1/(w0+w1).
 
-    The draw is a hash of the seed and the row's trip columns, so the same rows and seed give
-    the same assignment however the input is partitioned. Repeated rows share a side.
+    The draw is ``row_draw``'s, so the same stored rows and seed give the same assignment however
+    the input is partitioned; ``row_place`` is dropped afterwards.
     """
     share = weights[0] / (weights[0] + weights[1])
-    trip = [c for c in TRIP_COLUMNS if c in df.columns] or df.columns
-    draw = F.pmod(F.xxhash64(F.lit(seed), *trip), F.lit(1 << 30))
-    return df.withColumn("split", F.when(draw < int(share * (1 << 30)), F.lit("train")).otherwise(F.lit("test")))
+    side = F.when(row_draw(df, seed) < share, F.lit("train")).otherwise(F.lit("test"))
+    return df.withColumn("split", side).drop(ROW_PLACE)
+
+
+def row_draw(df: DataFrame, seed: int) -> Column:
+    """A number from 0 to below 1 for each row, from the seed, the row's trip columns and its place.
+
+    With the column ``row_place`` (``sources.trips.with_row_place``) repeated rows are drawn
+    independently of each other; without it they share their number.
+    """
+    trip = [c for c in TRIP_COLUMNS if c in df.columns] or [c for c in df.columns if c != ROW_PLACE]
+    place = [ROW_PLACE] if ROW_PLACE in df.columns else []
+    return F.pmod(F.xxhash64(F.lit(seed), *place, *trip), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
 def model_input_stage() -> SQLTransformer:
@@ -92,17 +102,20 @@ INTERNAL_COLUMNS = (
 )
 
 
-def fare_pipeline(max_iter: int = DEFAULT_TREES, max_depth: int = DEFAULT_DEPTH, step: float = DEFAULT_STEP, seed: int = DEFAULT_SEED) -> Pipeline:
-    gbt = GBTRegressor(
+def boosted_trees(trees: int, depth: int, step: float, seed: int) -> GBTRegressor:
+    return GBTRegressor(
         featuresCol="features",
         labelCol=LABEL,
-        maxIter=max_iter,
-        maxDepth=max_depth,
+        maxIter=trees,
+        maxDepth=depth,
         stepSize=step,
         lossType="squared",
         seed=seed,
     )
-    return Pipeline(stages=feature_stages() + [gbt])
+
+
+def fare_pipeline(max_iter: int = DEFAULT_TREES, max_depth: int = DEFAULT_DEPTH, step: float = DEFAULT_STEP, seed: int = DEFAULT_SEED) -> Pipeline:
+    return Pipeline(stages=[*feature_stages(), boosted_trees(max_iter, max_depth, step, seed)])
 
 
 def rmse(predictions: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
@@ -158,14 +171,15 @@ def train_fare_model(
     drawn = train_test_split(valid_with_time, seed=seed)
     split = spread(drawn, partitions).persist()
     try:
-        found = _fit_and_evaluate(split, fare_pipeline(max_iter, max_depth, step, seed))
+        found = fit_and_evaluate(split, fare_pipeline(max_iter, max_depth, step, seed))
     finally:
         split.unpersist()
     found.test = drawn.where(F.col("split") == "test").drop("split")
     return found
 
 
-def _fit_and_evaluate(split: DataFrame, pipeline: Pipeline) -> TrainedFareModel:
+def fit_and_evaluate(split: DataFrame, pipeline: Pipeline) -> TrainedFareModel:
+    """Fit on the rows whose ``split`` is 'train' and measure the error on those of 'test'."""
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     model = pipeline.fit(train)

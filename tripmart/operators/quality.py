@@ -79,17 +79,26 @@ def audit_foreign_keys(star: Star) -> DataFrame:
     return unpivot_counts(wide, [c for c, _, _ in FOREIGN_KEYS], "fk_column", "orphan_rows")
 
 
+def rows_without_own_id(df: DataFrame, key: str) -> DataFrame:
+    """One row, ``bad_rows``: rows minus distinct non-null values of the integer column ``key``.
+
+    Ids are marked as bits, 64 neighbouring ids to a word, and the words of all tasks are joined
+    by OR. Ids that were given out in order fill their words, so a task sends one row for 64 ids
+    instead of one for each; scattered ids cost no more than a plain distinct count would.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(key).bitwiseAND(F.lit(63)).cast("int"))
+    words = df.groupBy(F.shiftright(F.col(key), 6).alias("_word")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bit_or(bit).alias("_ids")
+    )
+    return words.agg((F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum(F.bit_count("_ids")), F.lit(0))).alias("bad_rows"))
+
+
 def audit_primary_keys(star: Star) -> DataFrame:
     """(table_name, key_column, bad_rows): rows minus distinct non-null key values."""
     parts = []
     for table, key in PRIMARY_KEYS:
-        parts.append(
-            star.table(table).agg(
-                F.lit(table).alias("table_name"),
-                F.lit(key).alias("key_column"),
-                (F.count(F.lit(1)) - F.count_distinct(F.col(key))).cast("bigint").alias("bad_rows"),
-            )
-        )
+        counted = rows_without_own_id(star.table(table), key)
+        parts.append(counted.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), F.col("bad_rows").cast("bigint")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -122,6 +131,16 @@ def audit_columns(star: Star) -> DataFrame:
     return out
 
 
+def strict_fact_audit(star: Star) -> None:
+    """Raise AuditFailure if fact rows lack an id of their own or point to missing dimension rows.
+
+    For facts added beside dimensions that an earlier audit has passed.
+    """
+    raise_on_violations(audit_foreign_keys(star), ["fk_column"], "orphan_rows")
+    ids = rows_without_own_id(star.facts, "trip_id").withColumn("key_column", F.lit("fact_trips.trip_id"))
+    raise_on_violations(ids, ["key_column"], "bad_rows")
+
+
 def strict_star_audit(star: Star) -> None:
     """Raise AuditFailure on the first violation of the foreign key, primary key or column audits."""
     raise_on_violations(audit_foreign_keys(star), ["fk_column"], "orphan_rows")

@@ -17,14 +17,16 @@ from tripmart.functions.rules import all_of, is_valid, passes, trip_rules
 from tripmart.schemas import TRIP_COLUMNS
 
 
-def valid_trips(current: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
-    """Rows passing every rule, repeats kept, the 20 trip columns unchanged.
+def valid_trips(
+    current: DataFrame, rules: Sequence[tuple[str, Column]] | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Rows passing every rule, repeats kept, the 20 trip columns unchanged, then those named in ``carry``.
 
     The filter is the bare conjunction of the rules (a WHERE drops NULL as it drops FALSE),
     so Catalyst can split it and push the period range and null checks into the scan.
     """
     rules = trip_rules() if rules is None else rules
-    return current.where(all_of([cond for _, cond in rules])).select(*TRIP_COLUMNS)
+    return current.where(all_of([cond for _, cond in rules])).select(*TRIP_COLUMNS, *carry)
 
 
 def rejected_trips(current: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:

@@ -17,13 +17,14 @@ from pyspark.sql import types as T
 
 from tripmart.functions.sizing import bounded_broadcast, file_versions
 from tripmart.operators import fare_model as fm
+from tripmart.operators import fare_tuning
 from tripmart.operators.star import MAX_BROADCAST_ZONES
 from tripmart.operators.dimensions import dim_zones
 from tripmart.operators.validate import valid_trips
 from tripmart.plans.sql_parts import VALID_TRIPS_CTE, with_ctes
-from tripmart.schemas import TRIP_COLUMNS
+from tripmart.schemas import ROW_PLACE, TRIP_COLUMNS
 from tripmart.session import job_dir
-from tripmart.sources.trips import TripTables
+from tripmart.sources.trips import TripTables, with_row_place, with_source_month
 
 _fitted: dict[tuple, fm.TrainedFareModel] = {}
 
@@ -32,6 +33,13 @@ def _valid_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.time_features(valid_trips(TripTables(spark, data_dir).current()))
 
 
+def _rows_to_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid trips with ``row_place``, so that repeated rows are drawn independently."""
+    tables = TripTables(spark, data_dir)
+    current = with_source_month(with_row_place(tables.raw()), tables.deliveries())
+    return valid_trips(current, carry=(ROW_PLACE,))
+
+
 def trained_model(
     spark: SparkSession,
     data_dir: str,
@@ -44,7 +52,7 @@ def trained_model(
     files = (file_versions(tables.raw()), file_versions(tables.deliveries()))
     key = (spark.sparkContext.applicationId, files, max_iter, max_depth, seed)
     if key not in _fitted:
-        _fitted[key] = fm.train_fare_model(_valid_with_time(spark, data_dir), max_iter=max_iter, max_depth=max_depth, seed=seed)
+        _fitted[key] = fm.train_fare_model(fm.time_features(_rows_to_draw(spark, data_dir)), max_iter=max_iter, max_depth=max_depth, seed=seed)
     return _fitted[key]
 
 
@@ -67,7 +75,7 @@ TIME_FEATURES_SQL = with_ctes(
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fm.train_test_split(valid_trips(TripTables(spark, data_dir).current()), (0.8, 0.2), 42)
+    return fm.train_test_split(_rows_to_draw(spark, data_dir), (0.8, 0.2), 42)
 
 
 def train_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +94,18 @@ def train_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([row], schema)
 
 
+def tune_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of each depth and step size; the best is retrained, tested and saved."""
+    tuned = fare_tuning.tune_fare_model(fm.time_features(_rows_to_draw(spark, data_dir)))
+    fm.save_model(tuned.trained.model, os.path.join(job_dir(spark, "tuned_fare_model"), "model"))
+    rows = [
+        (depth, step, error, (depth, step) == tuned.chosen, tuned.trained.rmse if (depth, step) == tuned.chosen else None, tuned.trained.baseline_rmse)
+        for (depth, step), error in tuned.errors.items()
+    ]
+    schema = "max_depth int, step_size double, cv_rmse double, chosen boolean, test_rmse double, baseline_rmse double"
+    return spark.createDataFrame(rows, schema)
+
+
 def predict_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = trained_model(spark, data_dir)
     out = fm.predict_fares(trained.model, trained.test)

@@ -99,7 +99,7 @@ FACT_TRIPS_SQL = with_ctes(FACTS_CTE, "SELECT * FROM facts")
 
 
 def assign_trip_ids(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
-    return number_trips(fact_trips(spark, data_dir), start=start)
+    return number_trips(fact_trips(spark, data_dir), start=start, materialize=False)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,19 +42,35 @@ def _months_in_order(deliveries: DataFrame) -> list[tuple[str, int]]:
 # Landing ----------------------------------------------------------------------------------
 
 
-def land_deliveries(tables: TripTables, raw_zone: str) -> None:
+def apply_deliveries(tables: TripTables, table: str, build: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Bring a table kept by source month up to date with the deliveries; returns the months rebuilt.
+
+    ``build`` makes the table's rows, with their source_month, from delivered rows. Only months
+    whose current delivery is not in the table yet are read and replaced, even by nothing; the ledger
+    of the table tells which those are. A delivery is noted after its rows, so a stopped run is
+    repeated; rows of one delivery never change.
+    """
+    spark = tables.spark
+    applied = wh.applied_deliveries(spark, table)
+    due = {month: delivery for month, delivery in _months_in_order(tables.deliveries()) if applied.get(month) != delivery}
+    if due:
+        delivered = tables.raw().where(F.col("delivery_id").isin(list(due.values())))
+        built = build(with_source_month(delivered, tables.deliveries()))
+        filled = Observation()
+        wh.write_month_partitions(built.observe(filled, F.collect_set("source_month").alias("months")), table)
+        for month in due.keys() - set(filled.get.get("months") or []):
+            wh.overwrite_partition(spark.createDataFrame([], built.schema), table, "source_month", month)
+        wh.note_deliveries(spark, table, due)
+    return list(due)
+
+
+def land_deliveries(tables: TripTables, raw_zone: str) -> list[str]:
     """Land the current delivery of every month in the raw zone, one partition per month.
 
-    Rows of superseded deliveries never land, so landing again, or landing deliveries in
-    any order, leaves the same rows; a rerun replaces only the months it carries. A month
-    whose current delivery has no rows is emptied.
+    Rows of superseded deliveries never land, so landing in any order leaves the same rows, and
+    landing again reads only new or replaced months. Returns the months landed.
     """
-    landing = with_source_month(tables.raw(), tables.deliveries())
-    wh.land_raw(landing, raw_zone)
-    filled = {r[0] for r in landing.select("source_month").distinct().collect()}
-    for month, _ in _months_in_order(tables.deliveries()):
-        if month not in filled:
-            wh.overwrite_partition(landing.select(*TRIP_COLUMNS, "source_month").limit(0), raw_zone, "source_month", month)
+    return apply_deliveries(tables, raw_zone, lambda delivered: delivered.select(*TRIP_COLUMNS, "source_month"))
 
 
 def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
@@ -167,15 +184,16 @@ REFRESH_VALIDATED_MONTH_SQL = with_ctes(
 # Fact appends -----------------------------------------------------------------------------
 
 
-def append_facts_to(facts: DataFrame, target: str) -> int:
+def append_facts_to(facts: DataFrame, target: str, materialize: bool = True) -> int:
     """Append fact rows to the table at ``target`` by column name, ids after its largest id.
 
     Not idempotent by design: each call adds all rows again. Returns the rows appended.
+    ``materialize`` is that of ``assign_trip_ids``: pass False for a filtered scan of stored files.
     """
     spark = facts.sparkSession
     start = wh.max_trip_id(spark, target) + 1
     appended = Observation("appended")
-    numbered = assign_trip_ids(facts, start=start).observe(appended, F.count(F.lit(1)).alias("rows"))
+    numbered = assign_trip_ids(facts, start=start, materialize=materialize).observe(appended, F.count(F.lit(1)).alias("rows"))
     wh.append_by_name(numbered, target, FACT_TABLE_COLUMNS)
     return int(appended.get.get("rows", 0))
 
@@ -185,7 +203,7 @@ def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     target = os.path.join(job_dir(spark, "append_facts"), "fact_trips")
     tables = TripTables(spark, data_dir)
     for _ in range(2):
-        append_facts_to(fact_trips(valid_trips(tables.current())), target)
+        append_facts_to(fact_trips(valid_trips(tables.current())), target, materialize=False)
     return spark.read.schema(FACT_SCHEMA).parquet(target)
 
 

@@ -62,6 +62,9 @@ DELIVERY_SCHEMA = T.StructType(
     ]
 )
 
+# Column that tells stored rows apart by where they are stored.
+ROW_PLACE = "row_place"
+
 ZONE_LOOKUP_SCHEMA = T.StructType(
     [
         T.StructField("LocationID", T.IntegerType(), True),

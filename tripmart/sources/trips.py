@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.sizing import collect_if_small, row_count_at_most
-from tripmart.schemas import DELIVERY_SCHEMA, RAW_TRIP_SCHEMA, REQUEST_SCHEMA, TRIP_COLUMNS, ZONE_LOOKUP_SCHEMA
+from tripmart.schemas import DELIVERY_SCHEMA, RAW_TRIP_SCHEMA, REQUEST_SCHEMA, ROW_PLACE, TRIP_COLUMNS, ZONE_LOOKUP_SCHEMA
 
 # Upper bound on manifest rows that may be broadcast: one row per delivered monthly file.
 MAX_BROADCAST_DELIVERIES = 100_000
@@ -35,6 +35,15 @@ def scan_trips(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.schema(RAW_TRIP_SCHEMA).parquet(uri)
 
 
+def with_row_place(scan: DataFrame) -> DataFrame:
+    """Adds ``row_place``, a number for each row from its file's name and its position in that file.
+
+    Repeated rows get different numbers, and a row keeps its own however the files are split among
+    tasks, filtered or read again. ``scan`` must be a plain read of stored files.
+    """
+    return scan.withColumn(ROW_PLACE, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
 def _converted(value: Column, stored: T.DataType, declared: T.DataType) -> Column:
     """``value`` in the declared type; NULL where it has no exact counterpart there."""
     if stored == declared:

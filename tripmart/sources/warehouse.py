@@ -39,9 +39,25 @@ def write_month_partitions(df: DataFrame, uri: str, partition_col: str = "source
     )
 
 
-def land_raw(raw_with_month: DataFrame, dest: str) -> None:
-    """Put delivered trip rows in the raw zone, one partition per source month, rows unchanged."""
-    write_month_partitions(raw_with_month.select(*TRIP_COLUMNS, "source_month"), dest)
+# Ledger of applied deliveries -------------------------------------------------------------
+#
+# A table kept by source month notes in <table>/_deliveries which delivery each month holds.
+# Readers of the table skip the folder, since its name starts with an underscore.
+
+
+def applied_deliveries(spark: SparkSession, table: str) -> dict[str, int]:
+    """The delivery that each month of ``table`` was last built from."""
+    ledger = os.path.join(table, "_deliveries")
+    if not path_exists(spark, ledger):
+        return {}
+    rows = spark.read.parquet(ledger).groupBy("source_month").agg(F.max_by("delivery_id", "applied_at").alias("delivery_id"))
+    return {r["source_month"]: r["delivery_id"] for r in rows.collect()}
+
+
+def note_deliveries(spark: SparkSession, table: str, months: dict[str, int]) -> None:
+    """Note the deliveries that ``months`` of ``table`` now hold; call it once their rows are written."""
+    rows = spark.createDataFrame(list(months.items()), "source_month string, delivery_id bigint")
+    rows.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(os.path.join(table, "_deliveries"))
 
 
 def read_partitioned(spark: SparkSession, uri: str, schema_cols: list[str]) -> DataFrame:
