@@ -67,7 +67,7 @@ def test_numbering_a_scan_copies_nothing_and_notices_another_split(spark, tiny):
     assert "ExistingRDD" not in plan_of(assign_trip_ids(facts, materialize=False))
     # Rows drawn anew in each pass stand for partitions that differ between the two.
     coin = F.udf(lambda: os.urandom(1)[0] < 128, "boolean").asNondeterministic()
-    unstable = spark.range(0, 10_000, 1, 4).where(coin()).select(*[F.lit(None).alias(c) for c in FACT_COLUMNS])
+    unstable = spark.range(0, 10_000, 1, 40).where(coin()).select(*[F.lit(None).alias(c) for c in FACT_COLUMNS])
     with pytest.raises(Exception, match="split differently"):
         assign_trip_ids(unstable, materialize=False).collect()
 
