@@ -68,6 +68,19 @@ def thinned(frame: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     return met.where(F.col("filter_bits").bitwiseAND(mask) != 0).drop("filter_word", "filter_bits")
 
 
+def maybe_among(frame: DataFrame, wanted: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``frame`` with a flag that is true wherever ``keys`` are in ``wanted``, and for a few other rows by chance.
+
+    The filter is that of ``thinned``; once it is full, more rows are flagged by chance, never fewer.
+    """
+    bit = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(bit, 6), F.lit(FILTER_WORDS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(mask).alias("filter_bits"))
+    met = frame.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    return met.withColumn(name, F.coalesce(F.col("filter_bits").bitwiseAND(mask) != 0, F.lit(False))).drop("filter_word", "filter_bits")
+
+
 def running_total(frame: DataFrame, group: str, part: str, order: list[str], amount: str, out: str) -> DataFrame:
     """``frame`` with the sum of ``amount`` over earlier rows of the group, in the order of parts, then of ``order``.
 
