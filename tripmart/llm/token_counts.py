@@ -23,6 +23,8 @@ from tripmart.session import job_dir
 from tripmart.sources.warehouse import path_exists
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
+#: No more texts than this can each make up this fraction of all rows.
+FREQUENT_TEXTS = 10_000
 COUNTS = "digest binary, n_tokens bigint"
 
 
@@ -92,7 +94,11 @@ def token_counts(spark: SparkSession, documents: DataFrame, tokenizer: str, cach
         to_encode = texts.where("not checked").select("text", "digest").unionByName(gathered)
         to_encode.mapInArrow(_encoded(library, content), COUNTS).write.mode("append").parquet(store)
     counts = _stored(spark, store).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Texts with at least one in so many rows get their count by broadcast, so that no task has to take all copies of one.
+    often = digests.where(F.col("count") * FREQUENT_TEXTS >= rows.count()).select("digest")
+    met = rows.join(F.broadcast(often.join(counts, "digest")), "digest", "left")
+    rest = met.where("n_tokens is null").drop("n_tokens").join(counts, "digest")
+    return met.where("n_tokens is not null").unionByName(rest).select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 4096) -> DataFrame:
