@@ -1,8 +1,9 @@
 """Document quality by attention over passages.
 
 A document is a bag of passages. Each passage is encoded by how its bytes divide over kinds
-of characters and how often a word repeats the one before it; a gated attention layer, trained on document labels alone, weighs the encoded
-passages, and the weighted sum is scored. One bad passage in a long text can so decide.
+of characters, how often a word repeats the one before it, and which words it has, by hash; a gated
+attention layer, trained on document labels alone, weighs the encoded passages, and the weighted sum
+is scored. One bad passage in a long text can so decide. Training and scoring see every passage.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from tripmart.llm.bytetext import NOT_SPACE, SpanHashes, text_slices, words
 
 #: Most labelled documents to train on; above it, a sample by hash of doc_id.
 TRAINING_DOCUMENTS = 6000
-#: Most passages that training takes of one document, evenly spaced; scoring takes all.
-TRAINING_PASSAGES = 64
+#: Most bytes of text to train on, about; above it, fewer documents are taken, each of them whole.
+TRAINING_BYTES = 1 << 26
 PASSAGE_BYTES = 600
+#: Groups of words, by hash, whose shares in a passage are features.
+WORD_GROUPS = 64
 THRESHOLD = 0.3
 
 #: Kinds of bytes: every ASCII punctuation mark by itself, then classes of the rest.
@@ -29,6 +32,7 @@ _MARKS = [b for b in range(33, 127) if not chr(b).isalnum()]
 _KIND[_MARKS] = np.arange(7, 7 + len(_MARKS))
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[32], _KIND[10], _KIND[128:] = 1, 2, 3, 4, 5, 6
 _KINDS = 7 + len(_MARKS)
+_FEATURES = _KINDS + 2 + WORD_GROUPS
 _HIDDEN = 16
 
 
@@ -45,8 +49,11 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     start, end, _ = words(data, offsets, NOT_SPACE)
     spelled = SpanHashes(data)(start, end)
     again = np.bincount(passage[start[1:]][spelled[1:] == spelled[:-1]], minlength=total)
-    repeats = again / np.maximum(1, np.bincount(passage[start], minlength=total))
-    return np.c_[np.log1p(200.0 * hist / np.maximum(size, 1)), size == 0, 5 * repeats].astype(np.float32), counts
+    spoken = np.maximum(1, np.bincount(passage[start], minlength=total))
+    group = (spelled >> np.uint64(40)).astype(np.int64) % WORD_GROUPS
+    groups = np.bincount(passage[start] * WORD_GROUPS + group, minlength=total * WORD_GROUPS).reshape(total, WORD_GROUPS)
+    shares = np.log1p(20.0 * groups / spoken[:, None])
+    return np.c_[np.log1p(200.0 * hist / np.maximum(size, 1)), size == 0, 5 * again / spoken, shares].astype(np.float32), counts
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -112,18 +119,21 @@ class PassageAttention:
 def learn_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> PassageAttention | None:
     """The model fitted to ``labels`` (doc_id, quality) of ``documents``; None without labelled texts.
 
-    Trains on at most about ``most`` labelled documents. Of repeated labels the higher counts.
+    Trains on at most about ``most`` labelled documents and ``TRAINING_BYTES`` of text, drawn by hash of
+    doc_id and taken whole. Of repeated labels the higher counts.
     """
     labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     count = labels.count()
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, most / max(count, 1))))
+    drawn = lambda share: labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * share))
+    share = min(1.0, most / max(count, 1))
+    size = documents.join(F.broadcast(drawn(share)), "doc_id").agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chosen = drawn(share * min(1.0, TRAINING_BYTES / max(size, 1)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(0)):
                 x, counts = encode_passages(data, offsets)
                 bags = np.split(x, np.cumsum(counts)[:-1])
-                bags = [bag[np.linspace(0, len(bag) - 1, min(len(bag), TRAINING_PASSAGES)).astype(int)] for bag in bags]
                 yield pa.RecordBatch.from_arrays([pa.array([bag.tobytes() for bag in bags], pa.binary()), *(c.slice(first, end - first) for c in batch.columns[1:])], names=["bag", "doc_id", "quality"])
 
     rows = (
@@ -134,8 +144,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = TRAINING_
     )
     if rows.empty:
         return None
-    bags = [np.frombuffer(bag, np.float32).reshape(-1, _KINDS + 2) for bag in rows["bag"]]
-    x = np.concatenate(bags).astype(float)
+    bags = [np.frombuffer(bag, np.float32).reshape(-1, _FEATURES) for bag in rows["bag"]]
+    x = np.concatenate(bags)
     return PassageAttention(x.shape[1]).fit(x, np.array([len(bag) for bag in bags]), rows["quality"].to_numpy(float))
 
 

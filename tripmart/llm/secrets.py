@@ -1,8 +1,9 @@
 """Secrets in text: known forms by pattern, others by how random their characters run.
 
 Two character Markov models, one of random strings and one of ordinary words and identifiers,
-are counted from labelled samples. A long token that no pattern covers is reported if the random
-model explains its characters far better (log-likelihood ratio).
+are counted from labelled samples. The random sample is drawn anew, beside the secrets of known forms, so what
+counts as random does not hang on the table at hand. A long token that no pattern covers is reported if the
+random model explains its characters far better (log-likelihood ratio).
 """
 
 from __future__ import annotations
@@ -24,12 +25,24 @@ PATTERNS = {
 LEAST_VALUE = 8
 RANDOM = "random"
 _TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+_WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9_-]{4,19}(?![A-Za-z0-9+/_=-])"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 _STATES = len(_ALPHABET) + 1
 #: Part of each state's probability that is spread evenly over all next characters.
 _UNSEEN = 0.05
 #: Nats by which the random model must win.
 LEAST_RATIO = 10.0
+#: Ordinary words and names that the model always learns from, beside those of the documents.
+ORDINARY = """the and that with from this have will when what where their there which would about after before between
+through every other first second under because against during without another should people number water right place
+great small large world school house thing think great little still follow change picture again animal point mother answer
+study letter report question because information government international development management university system
+getUserName setMaxValue isEmpty toString createNewSession HttpRequestHandler readFile writeOutput parseInput maxRetries
+user_name file_path start_date end_time total_amount column_index row_count is_valid default_value config_file log_level
+version2 utf8 python3 sha256 base64 int32 float64 x86 mp3 page12 room101 2023 2024 1999 2001 1000 12345 100 2010 1985 05 31
+README TODO HTTP URL JSON SELECT FROM WHERE GROUP ORDER MAX MIN NULL TRUE FALSE DEFAULT VALUE WARNING ERROR INFO DEBUG"""
+#: Random strings that the model always learns from.
+RANDOM_SAMPLES = 5000
 #: About as many documents give the sample of ordinary words.
 SAMPLE_DOCUMENTS = 2000
 
@@ -48,7 +61,8 @@ def learn_transitions(samples: DataFrame) -> list[float] | None:
     if not all(any(map(any, kind)) for kind in counts):
         return None
     share = lambda row, b: (1 - _UNSEEN) * row[b] / sum(row) + _UNSEEN / _STATES if any(row) else 1 / _STATES
-    return [math.log(share(counts[1][a], b) / share(counts[0][a], b)) for a in range(_STATES) for b in range(_STATES)]
+    # Slashes, dashes and the like join words as well as random parts: they speak for neither side.
+    return [math.log(share(counts[1][a], b) / share(counts[0][a], b)) if a and b else 0.0 for a in range(_STATES) for b in range(_STATES)]
 
 
 def randomness(token: str, transitions: list[float]) -> F.Column:
@@ -89,14 +103,17 @@ def secret_spans(spark: SparkSession, documents: DataFrame) -> DataFrame:
     matches = saved(spark, _matches(documents).where((F.col("kind") != "assign") | (F.length(value) >= LEAST_VALUE)), "secret-matches")
     known, tokens = matches.where(F.col("kind") != RANDOM), matches.where(F.col("kind") == RANDOM)
 
-    plain = documents.where("text is not null")
+    keep = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
+    plain = documents.where((F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(keep * (1 << 30))) & F.col("text").isNotNull())
     for pattern in PATTERNS.values():
         plain = plain.where(~F.col("text").rlike(pattern))
-    keep = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
-    plain = plain.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(keep * (1 << 30)))
-    words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_-]{4,}"), F.lit(0))).alias("token"), F.lit(0).alias("is_random"))
-    random = known.select(F.when(F.col("kind") == "assign", value).otherwise(F.col("found")).alias("token"), F.lit(1).alias("is_random"))
-    transitions = learn_transitions(words.unionByName(random))
+    # Tokens long enough to be judged are no examples of ordinary ones, or unlabelled keys would teach that they are.
+    words = plain.select(F.explode(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0))).alias("token"))
+    words = words.unionByName(spark.range(1).select(F.explode(F.split(F.lit(ORDINARY), r"\s+")).alias("token")))
+    random = known.select(F.when(F.col("kind") == "assign", value).otherwise(F.col("found")).alias("token"))
+    drawn = spark.range(RANDOM_SAMPLES).select(F.regexp_replace(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), "[+/=]", "").alias("token"))
+    samples = [kind.distinct().withColumn("is_random", F.lit(n)) for n, kind in enumerate((words, random.unionByName(drawn)))]
+    transitions = learn_transitions(samples[0].unionByName(samples[1]))
     tokens = tokens.where(randomness("found", transitions) >= LEAST_RATIO) if transitions else tokens.limit(0)
 
     kinds = [*PATTERNS, RANDOM]
