@@ -52,13 +52,24 @@ def rule_failure_counts(current: DataFrame, rules: Sequence[tuple[str, Column]]
     return unpivot_counts(wide, [name for name, _ in rules], "rule", "failed_rows")
 
 
+def trip_digest() -> Column:
+    """128 bits that stand for a row's 20 trip columns when only distinct rows are counted.
+
+    NULL differs from every value; 0.0 equals -0.0 and NaN equals NaN, as in a distinct count. Two
+    different rows share a digest with a chance below one in 10^14 even among 10^12 rows, while
+    the shuffle carries 16 bytes for each distinct row instead of all its columns.
+    """
+    values = [part for c in TRIP_COLUMNS for part in (F.col(c).isNull(), F.col(c))]
+    return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"d{seed}") for seed in (1, 2)])
+
+
 def ingest_counts(current: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """raw_rows, valid_rows, rejected_rows (distinct) and fact_rows in one aggregation.
 
     A fact row is a one-to-one projection of a valid row, so fact_rows equals valid_rows.
     """
     ok = is_valid(rules)
-    rejected_row = F.when(~ok, F.struct(*TRIP_COLUMNS))
+    rejected_row = F.when(~ok, trip_digest())
     return current.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(ok).alias("valid_rows"),
@@ -74,7 +85,7 @@ def ingest_counts(current: DataFrame, rules: Sequence[tuple[str, Column]] | None
 def counts_by_month(current: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """Per source_month: raw rows, valid rows, distinct rejected rows and the valid share."""
     ok = is_valid(rules)
-    rejected_row = F.when(~ok, F.struct(*TRIP_COLUMNS))
+    rejected_row = F.when(~ok, trip_digest())
     return current.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(ok).alias("valid_rows"),
