@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.rules import passes, trip_rules
-from tripmart.schemas import RAW_TRIP_SCHEMA
+from tripmart.schemas import RAW_TRIP_SCHEMA, TRIP_COLUMNS
 from tripmart.sources.trips import to_declared_schema
 
 
+# Other spellings of a stored time, and how each reads as yyyy-MM-dd HH:mm:ss.
+_TIME = r"[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.0+)?\z"
+SPELLINGS = ((r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})" + _TIME, "$1 $2"), (r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})" + _TIME, "$3-$1-$2 $4"))
+
+
+def _failed_rules() -> Column:
+    return F.array_compact(F.array(*[F.when(~passes(cond), F.lit(name)) for name, cond in trip_rules()]))
+
+
 def failing_legacy_trips(legacy: DataFrame) -> DataFrame:
     """Rows of ``legacy`` that fail a rule after conversion: the stored columns and ``failed_rules``.
 
@@ -18,11 +27,26 @@ def failing_legacy_trips(legacy: DataFrame) -> DataFrame:
     Repeated rows are kept.
     """
     stored = legacy.withColumn("stored", F.struct(*legacy.columns))
-    failed = F.array_compact(F.array(*[F.when(~passes(cond), F.lit(name)) for name, cond in trip_rules()]))
-    judged = to_declared_schema(stored, RAW_TRIP_SCHEMA, keep=("stored",)).select("stored", failed.alias("failed_rules"))
+    judged = to_declared_schema(stored, RAW_TRIP_SCHEMA, keep=("stored",)).select("stored", _failed_rules().alias("failed_rules"))
     return judged.where(F.size("failed_rules") > 0).select("stored.*", "failed_rules")
 
 
+def repaired_trips(legacy: DataFrame) -> DataFrame:
+    """(stored, trip, failed_rules) for every row, its clock texts read in any of their spellings.
+
+    ``stored`` is the row as it was, ``trip`` its 20 trip columns after repair. Spaces around a time, a T
+    before it, the month in front and a fraction of zeros are accepted; a text that still names no real time is NULL.
+    """
+    respelled = legacy.withColumn("stored", F.struct(*legacy.columns))
+    for column in ("tpep_pickup_datetime", "tpep_dropoff_datetime"):
+        text = F.trim(column)
+        for pattern, plain in SPELLINGS:
+            text = F.regexp_replace(text, pattern, plain)
+        respelled = respelled.withColumn(column, text)
+    trips = to_declared_schema(respelled, RAW_TRIP_SCHEMA, keep=("stored",))
+    return trips.select("stored", F.struct(*TRIP_COLUMNS).alias("trip"), _failed_rules().alias("failed_rules"))
+
+
 def changed_trips(legacy: DataFrame, superseded: DataFrame) -> DataFrame:
     """Trips that differ between a superseded delivery and the current one of its month, by feed_trip_id.
 

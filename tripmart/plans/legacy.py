@@ -12,7 +12,7 @@ from tripmart.plans.sql_parts import CURRENT_TRIPS_CTE, RULES, TRIP_COLUMN_LIST,
 from tripmart.schemas import RAW_TRIP_SCHEMA, TRIP_COLUMNS
 from tripmart.session import job_dir
 from tripmart.sources.trips import TripTables, compared_deliveries, current_trips, superseded_deliveries, to_declared_schema, with_source_month
-from tripmart.sources.warehouse import write_validated
+from tripmart.sources.warehouse import overwrite_partition, write_validated
 
 
 def ingest_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,11 @@ def ingest_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*TRIP_COLUMNS, "source_format")
 
 
+_READABLE = "regexp_full_match({}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+
+
 def _clock(column: str) -> str:
-    return f"""CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-       THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S') END AS {column}"""
+    return f"CASE WHEN {_READABLE.format(column)} THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S') END AS {column}"
 
 
 CONVERTED_CTE = (
@@ -73,6 +75,57 @@ QUARANTINE_LEGACY_TRIPS_SQL = with_ctes(
 )
 
 
+def repair_into(valid: DataFrame, quarantined: DataFrame, validated: str, remaining: str) -> DataFrame:
+    """Validate repaired ``quarantined`` trips again; returns every one of them with its times and failed rules.
+
+    ``validated`` gets the ``valid`` trips and, in a part of their own, the recovered ones; ``remaining``
+    gets the other trips as stored. Each run replaces both parts and ``remaining`` as a whole, so it can be
+    repeated or resumed without adding a trip twice.
+    """
+    spark = valid.sparkSession
+    judged = legacy.repaired_trips(quarantined)
+    recovered = F.size("failed_rules") == 0
+    overwrite_partition(valid.select(*TRIP_COLUMNS), validated, "origin", "delivered")
+    overwrite_partition(judged.where(recovered).select("trip.*"), validated, "origin", "repaired")
+    judged.where(~recovered).select("stored.*", "failed_rules").write.mode("overwrite").parquet(remaining)
+    pickup, dropoff = F.col("trip.tpep_pickup_datetime").alias("pickup"), F.col("trip.tpep_dropoff_datetime").alias("dropoff")
+    return judged.select("stored.feed_trip_id", "stored.delivery_id", pickup, dropoff, "failed_rules")
+
+
+def repair_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the clock texts of quarantined older-format trips in their other spellings and recover what is then valid."""
+    tables = TripTables(spark, data_dir)
+    stored = tables.legacy()
+    current = with_source_month(stored, tables.deliveries()).select(*stored.columns)
+    target = job_dir(spark, "repaired_trips")
+    quarantine = os.path.join(target, "quarantine")
+    legacy.failing_legacy_trips(current).drop("failed_rules").write.parquet(quarantine)
+    valid = validate.valid_trips(to_declared_schema(current, RAW_TRIP_SCHEMA))
+    return repair_into(valid, spark.read.parquet(quarantine), os.path.join(target, "validated"), os.path.join(target, "remaining"))
+
+
+def _respelled(column: str) -> str:
+    time = "[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})([.]0+)?$"
+    day = f"regexp_replace(trim({column}, ' '), '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}){time}', '\\1 \\2')"
+    return f"regexp_replace({day}, '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}}){time}', '\\3-\\1-\\2 \\4') AS {column}"
+
+
+REPAIR_LEGACY_TRIPS_SQL = with_ctes(
+    CONVERTED_CTE.replace("FROM current_legacy", "FROM respelled").replace(
+        "converted AS (",
+        f"""respelled AS (
+  SELECT * REPLACE ({_respelled("tpep_pickup_datetime")}, {_respelled("tpep_dropoff_datetime")}),
+         {_READABLE.format("tpep_pickup_datetime")} AND {_READABLE.format("tpep_dropoff_datetime")} AS readable
+  FROM current_legacy
+),
+converted AS (""",
+    ).replace("SELECT feed_trip_id, delivery_id,", "SELECT feed_trip_id, delivery_id, readable,"),
+    f"""SELECT feed_trip_id, delivery_id, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff,
+          list_filter([{_FAILED}], lambda x: x IS NOT NULL) AS failed_rules
+   FROM converted WHERE NOT (coalesce(readable, false) AND {VALID_CONDITION})""",
+)
+
+
 def changed_trips_by_feed_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which older-format trips each re-sent month added, removed or changed, and in which columns."""
     tables = TripTables(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators import fare_model as fm
 from tripmart.operators import monitoring
+from tripmart.operators.empty_drives import empty_drives
 from tripmart.operators.validate import valid_trips
 from tripmart.plans.fare_model import PREPARE_REQUESTS_SQL
 from tripmart.plans.sql_parts import VALID_TRIPS_CTE, with_ctes
@@ -57,6 +58,12 @@ instants AS (SELECT moment, sum(sum(step)) OVER (ORDER BY moment) AS trips FROM
 )
 
 
+def empty_drives_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where vehicles must arrive or leave empty, after pickups are given to vehicles just freed in the zone."""
+    tables = TripTables(spark, data_dir)
+    return empty_drives(valid_trips(tables.current()), tables.zone_lookup())
+
+
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's expected trips per zone and hour, beside how the same rule did in the latest week."""
     tables = TripTables(spark, data_dir)
