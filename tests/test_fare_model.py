@@ -14,8 +14,11 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tripmart.operators import fare_model as fm
+from tripmart.operators.fare_promotion import contenders
+from tripmart.operators.fare_ranges import learn_ranges, trips_as_requests
 from tripmart.operators.fare_tuning import tune_fare_model
 from tripmart.operators.validate import valid_trips
+from tripmart.plans.fare_model import publish_fare_model, published_fare_model
 from tripmart.schemas import REQUEST_SCHEMA
 from tripmart.sources.trips import TripTables, with_row_place
 
@@ -76,6 +79,38 @@ def test_tuning_chooses_by_training_rows_alone(trips):
     assert alone.errors == pytest.approx(tuned.errors) and alone.trained.test_rows == 0
 
 
+def test_the_better_model_on_the_newest_month_is_published(trips, small_model):
+    split = fm.train_test_split(trips)
+    small = fm.fare_pipeline(max_iter=3, max_depth=3)
+    current, candidate = contenders(split, small_model, small)
+    assert (current.name, candidate.name) == ("current", "candidate") and current.published != candidate.published
+    assert current.published == (current.rmse <= candidate.rmse) and current.rmse < current.baseline_rmse and candidate.rmse < candidate.baseline_rmse
+    november = "tpep_pickup_datetime >= '2025-11-01'"
+    assert current.test_rows == candidate.test_rows == split.where(f"split = 'test' and {november}").count()
+    assert (current.train_rows, candidate.train_rows) == (split.where(f"split = 'train' and not {november}").count(), small_model.train_rows)
+    untested = contenders(split.where(f"split = 'train' or not {november}"), small_model, small)
+    assert [(c.rmse, c.baseline_rmse, c.published) for c in untested] == [(None, None, True), (None, None, False)]
+    alone = contenders(split.where(november), small_model, small)
+    assert [(c.name, c.published) for c in alone] == [("candidate", True)]
+
+
+def test_a_published_model_takes_over_when_it_is_complete(spark, small_model, trips, scratch):
+    with pytest.raises(FileNotFoundError):
+        published_fare_model(spark, scratch)
+    publish_fare_model(spark, scratch, small_model.model)
+    publish_fare_model(spark, scratch, fm.fare_pipeline(max_iter=1, max_depth=1).fit(trips))
+    assert published_fare_model(spark, scratch).stages[-1].getMaxDepth() == 1
+
+
+def test_ranges_hold_their_share_of_totals(small_model):
+    scored = fm.predict_fares(small_model.model, trips_as_requests(small_model.test, F.struct("total_amount", "trip_distance"))).select("request_id.*", "prediction")
+    half = F.crc32(F.concat_ws(",", "total_amount", "trip_distance")) % 2 == 0
+    ranged = learn_ranges(scored.where(half)).add_to(scored.where(~half))
+    figures = ranged.selectExpr("avg(int(total_amount between low and high)) held", "min(int(prediction between low and high)) around", "avg(high - low) width", "percentile(total_amount, 0.95) - percentile(total_amount, 0.05) apart").first()
+    assert 0.86 < figures["held"] < 0.94 and figures["around"] == 1 and figures["width"] < figures["apart"]
+    assert learn_ranges(scored.limit(0)) is None
+
+
 def test_model_beats_the_mean_and_counts_add_up(small_model, trips):
     assert small_model.train_rows + small_model.test_rows == trips.count()
     assert small_model.rmse < small_model.baseline_rmse

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import request_audit_checks
@@ -188,12 +188,17 @@ def fit_and_evaluate(split: DataFrame, pipeline: Pipeline) -> TrainedFareModel:
     train_rows = int(by_split["train"]["n"]) if "train" in by_split else 0
     test_rows = int(by_split["test"]["n"]) if "test" in by_split else 0
     train_mean = by_split["train"]["mean"] if "train" in by_split else None
-    scored = model.transform(test)
-    evaluation = scored.agg(
+    evaluation = errors_of(model, test, train_mean)
+    return TrainedFareModel(model, train_rows, test_rows, evaluation["rmse"], evaluation["baseline_rmse"], test, train_mean)
+
+
+def errors_of(model: PipelineModel, test: DataFrame, train_mean: float | None) -> Row:
+    """Rows of ``test``, the model's RMSE on them and that of predicting ``train_mean``; both None without rows."""
+    return model.transform(test).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(F.col(LABEL) - F.lit(train_mean), 2))).alias("baseline_rmse"),
     ).first()
-    return TrainedFareModel(model, train_rows, test_rows, evaluation["rmse"], evaluation["baseline_rmse"], test, train_mean)
 
 
 def error_by_group(predictions: DataFrame, group: F.Column, group_name: str, train_mean: float | None = None) -> DataFrame:

@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.sizing import bounded_broadcast, file_versions
 from tripmart.operators import fare_model as fm
-from tripmart.operators import fare_tuning
+from tripmart.operators import fare_promotion, fare_ranges, fare_tuning
 from tripmart.operators.star import MAX_BROADCAST_ZONES
 from tripmart.operators.dimensions import dim_zones
 from tripmart.operators.validate import valid_trips
 from tripmart.plans.sql_parts import VALID_TRIPS_CTE, with_ctes
 from tripmart.schemas import ROW_PLACE, TRIP_COLUMNS
 from tripmart.session import job_dir
+from tripmart.sources import warehouse as wh
 from tripmart.sources.trips import TripTables, with_row_place, with_source_month
 
 _fitted: dict[tuple, fm.TrainedFareModel] = {}
@@ -106,6 +107,49 @@ def tune_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def publish_fare_model(spark: SparkSession, root: str, model: PipelineModel) -> None:
+    """Save ``model`` beside the published one under ``root``, then let it take over."""
+    run_id = wh.new_run_id()
+    fm.save_model(model, wh.run_path(root, run_id, "fare_model"))
+    wh.publish_run(spark, root, run_id)
+
+
+def published_fare_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The fare model in use under ``root``."""
+    run_id = wh.published_run(spark, root)
+    if run_id is None:
+        raise FileNotFoundError(f"no published fare model under {root}")
+    return fm.load_model(wh.run_path(root, run_id, "fare_model"))
+
+
+def promote_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the model of the earlier months with one that also knows the newest, and publish the better one."""
+    candidate = trained_model(spark, data_dir)
+    rows = fm.time_features(_rows_to_draw(spark, data_dir)).where(~F.isnan(fm.LABEL))
+    found = fare_promotion.contenders(fm.train_test_split(rows), candidate)
+    publish_fare_model(spark, job_dir(spark, "promoted_fare_model"), next(c.model for c in found if c.published))
+    schema = "model string, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double, published boolean"
+    return spark.createDataFrame([(c.name, c.train_rows, c.test_rows, c.rmse, c.baseline_rmse, c.published) for c in found], schema)
+
+
+def fare_prediction_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges for fare estimates, set on one half of the test trips and returned for the other; requests get theirs too."""
+    model = trained_model(spark, data_dir).model
+    rows = fm.time_features(_rows_to_draw(spark, data_dir)).where(~F.isnan(fm.LABEL))
+    # Another seed than the split's, or all test rows would be in one half.
+    halves = rows.withColumn("sets_ranges", fm.row_draw(rows, fm.DEFAULT_SEED + 2) < 0.5)
+    test = fm.train_test_split(halves).where("split = 'test'")
+    asked = fare_ranges.trips_as_requests(test, F.struct(*TRIP_COLUMNS, "sets_ranges"))
+    target = job_dir(spark, "fare_ranges")
+    fm.predict_fares(model, asked).select("request_id.*", "prediction").write.parquet(os.path.join(target, "trips"))
+    scored = spark.read.parquet(os.path.join(target, "trips"))
+    # Without a trip to learn from, an estimate is its own range.
+    ranges = fare_ranges.learn_ranges(scored.where("sets_ranges")) or fare_ranges.FareRanges({}, (0.0, 0.0))
+    requests = fm.score_requests(model, TripTables(spark, data_dir).requests()).where("rejected_check is null")
+    ranges.add_to(requests.select("request_id", "prediction")).write.parquet(os.path.join(target, "requests"))
+    return ranges.add_to(scored.where("not sets_ranges").select(*TRIP_COLUMNS, "prediction"))
+
+
 def predict_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = trained_model(spark, data_dir)
     out = fm.predict_fares(trained.model, trained.test)

@@ -9,9 +9,7 @@ as loaded only once its write committed (``_SUCCESS``), so a stopped job can be
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -302,7 +300,7 @@ def refresh_warehouse_at(tables: TripTables, root: str, skip_ml: bool = True, mo
     trained on the published validated trips and saved beside the run.
     """
     spark = tables.spark
-    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    run_id = wh.new_run_id()
     raw_zone = os.path.join(root, "raw")
     land_deliveries(tables, raw_zone)
 

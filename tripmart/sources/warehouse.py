@@ -9,6 +9,8 @@ projection in a different column order cannot shift values between columns.
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,6 +182,11 @@ def partition_complete(spark: SparkSession, root: str, column: str, value: str)
 # published run, so a failed or interrupted refresh never replaces the tables readers see.
 
 
+def new_run_id() -> str:
+    """Run ids sort by the time they were made."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def run_path(root: str, run_id: str, table: str) -> str:
     return os.path.join(root, "runs", run_id, table)
 
