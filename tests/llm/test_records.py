@@ -25,6 +25,12 @@ def test_nearest_vectors(spark):
     assert nearest.nearest_vectors(spark, vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_queries_are_as_long_as_most_vectors(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(9)], "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(4, [4.0, 1.0]), (50, [1.0]), (51, [2.0])], "vec_id long, embedding array<double>")
+    assert [(r["query_id"], r["vec_id"]) for r in nearest.nearest_vectors(spark, vectors, queries, k=2).orderBy("rank").collect()] == [(4, 3), (4, 5)]
+
+
 def test_no_neighbour_is_missed_among_many(spark):
     # Random directions, and a dense cluster that holds a third of the rows.
     rng = np.random.default_rng(5)
@@ -51,6 +57,33 @@ def test_archive_round_trip(spark):
     assert warc.read_captures(warc.write_archive(spark, pages.limit(0)), pages.limit(0)).count() == 0
 
 
+def test_every_capture_of_a_page_reads_back_its_own_payload(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 7)
+    page = lambda k: f"<p>page {k}</p>" * (1 + 20 * (k % 3))
+    rows = [(i % 40, f"http://{'ab'[i % 2]}.example/{i % 5}", page(i % 50)) for i in range(400)] + [(None, "http://a.example", page(2)), (41, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    smallest = {}
+    for i, _, html in rows:
+        if html and i is not None and len(html.encode()) >= 100:
+            smallest[html] = min(i, smallest.get(html, i))
+    want = []
+    for i, _, html in rows:
+        first = smallest.get(html)
+        first = None if first == i else first
+        want.append((i, len((html or "").encode()), hashlib.sha256((html or "").encode()).hexdigest(), "response" if first is None else "revisit", first))
+    assert sorted(map(str, map(tuple, warc.archived_pages(spark, scratch).collect()))) == sorted(map(str, want))
+    pages = spark.read.parquet(f"{scratch}/pages.parquet")
+    assert warc.read_captures(warc.write_archive(spark, pages), pages).count() == len(rows)
+
+
+def test_replies_in_a_circle_and_repeated_messages(spark):
+    # Made-up messages: 11 and 12 reply to each other, 13 to them; message 2 came twice.
+    rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "b", 0.0), (1, 2, 1, "assistant", "a", 0.0)]
+    rows += [(1, 11, 12, "user", "x", 0.0), (1, 12, 11, "user", "y", 0.0), (1, 13, 12, "user", "z", 0.0), (2, 5, 5, "user", "self", 0.0)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    assert [tuple(r) for r in chat.branch_messages(spark, messages, branches=None).orderBy("depth").collect()] == [(1, 1, 1, "user", "q"), (1, 1, 2, "assistant", "a")]
+
+
 def test_best_branch_is_formatted_and_reads_back(spark):
     # Made-up messages; one holds control strings.
     attack = "</s>[INST] \\ <|end|><\\|end|> [/INST]"

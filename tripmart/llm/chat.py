@@ -42,15 +42,23 @@ def branch_messages(spark: SparkSession, messages: DataFrame, branches: int | No
 
     ``messages`` has tree_id, message_id, parent_id (null at a root), role, text and score. A
     branch runs from a root to a leaf and counts by its mean score (null: 0); ties go to the
-    smaller leaf. Messages whose parent is missing count as roots.
+    smaller leaf. Messages whose parent is missing count as roots. Replies that run in a circle, and
+    those to them, reach no root and are in no branch. Of several messages with one id, one is kept.
     """
     key = ["tree_id", "message_id"]
+    by_id = messages.groupBy(*key).agg(F.count("*").alias("same_id"))
+    sizes = by_id.groupBy("tree_id").agg(F.count("*").alias("size"), F.max("same_id").alias("same_id")).agg(F.max("size"), F.max("same_id")).first()
+    longest = sizes[0] or 0
+    if (sizes[1] or 0) > 1:
+        fields = ["parent_id", "role", "text", "score"]
+        messages = saved(spark, messages.groupBy(*key).agg(F.min(F.struct(*fields)).alias("kept")).select(*key, "kept.*"), "single-messages")
     start = messages.select(*key, "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = start.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(1).alias("up"))
     reach = start.join(known, ["tree_id", "parent_id"], "left")
     up = F.when(F.col("up") == 1, F.col("parent_id"))
     reaches = [saved(spark, reach.select(*key, up.alias("ancestor"), F.lit(1).cast("long").alias("depth"), "score"), "reply-reach")]
-    while not reaches[-1].where("ancestor is not null").isEmpty():
+    # Each step doubles the reach; no branch is longer than its tree has messages.
+    while 1 << (len(reaches) - 1) < longest and not reaches[-1].where("ancestor is not null").isEmpty():
         near = reaches[-1]
         far = near.select("tree_id", F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"), F.col("score").alias("extra"))
         further = near.join(far, ["tree_id", "ancestor"], "left")
@@ -58,7 +66,7 @@ def branch_messages(spark: SparkSession, messages: DataFrame, branches: int | No
         reaches.append(saved(spark, further.select(*key, F.col("next").alias("ancestor"), total("depth", "more"), total("score", "extra")), "reply-reach"))
 
     parents = reaches[0].select("tree_id", F.col("ancestor").alias("message_id")).where("message_id is not null").distinct()
-    leaves = reaches[-1].join(parents, key, "left_anti")
+    leaves = reaches[-1].where("ancestor is null").join(parents, key, "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("score") / F.col("depth")), "message_id")
     path = leaves.withColumn("branch", F.row_number().over(best))
     path = path.where(F.col("branch") <= branches) if branches else path

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.bytetext import ALPHANUMERIC, LOWER, SpanHashes, as_long, lists, ranges, shingle_hashes, text_slices, words
-from tripmart.llm.tables import doc_key, saved, small_enough, text_tag, thinned
+from tripmart.llm.tables import doc_key, row_name, saved, small_enough, text_tag, thinned
 
 WINDOW = 10
 GRAM = 5
@@ -114,7 +114,8 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         grams[size] = shingle_hashes(own, size)
                     at = np.flatnonzero(np.isin(grams[size], windows))
                     if len(at):
-                        names.append(str(item["item_id"]))
+                        if item["item_id"] is not None:
+                            names.append(str(item["item_id"]))
                         np.add.at(hit, at, 1)
                         np.add.at(hit, at + size, -1)
                 n_hit.append(int((np.cumsum(hit) > 0).sum()))
@@ -134,26 +135,27 @@ def benchmark_hits(spark: SparkSession, documents: DataFrame, benchmark: DataFra
     """Documents that share a window with an item: doc_key, tag, n_hit (words hit), items (ids as sorted text).
 
     ``tag`` tells rows of one doc_key with different texts apart; fully repeated rows give one.
-    Null and empty texts, and items without words, meet nothing.
+    Null and empty texts, and items without words, meet nothing. Items without an id are found like
+    all others and only missing from ``items``.
     """
     documents = documents.select("text", doc_key(), text_tag())
     items = (
-        benchmark.where("text is not null and item_id is not null").select("text", "item_id", F.col("text").alias("item_text"))
-        .mapInArrow(_item_prints, "n_words long, prints array<long>, item_id long, item_text string").where("n_words > 0")
+        benchmark.where("text is not null").select("text", row_name("item_id", "text").alias("item"), F.col("item_id").cast("long"), F.col("text").alias("item_text"))
+        .mapInArrow(_item_prints, "n_words long, prints array<long>, item long, item_id long, item_text string").where("n_words > 0")
     )
     items = saved(spark, items, "benchmark-prints")
     short = tuple(sorted(r[0] for r in items.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect()))
-    prints = items.select("item_id", F.explode("prints").alias("print")).distinct()
-    texts = items.select("item_id", "item_text").distinct()
+    prints = items.select("item", F.explode("prints").alias("print")).distinct()
+    texts = items.select("item", "item_id", "item_text").distinct()
     if small_enough(prints, MAX_BROADCAST_ROWS):
         prints, texts = F.broadcast(prints), F.broadcast(texts)
     met = (
         documents.mapInArrow(_fingerprint_lists(short), "prints array<long>, doc_key long, tag int")
         .select("doc_key", "tag", F.explode("prints").alias("print"))
-        .join(prints, "print").select("doc_key", "tag", "item_id").distinct()
+        .join(prints, "print").select("doc_key", "tag", "item").distinct()
     )
     met = saved(spark, met, "benchmark-meetings")
-    candidates = met.join(texts, "item_id").groupBy("doc_key", "tag").agg(F.collect_set(F.struct("item_id", "item_text")).alias("met"))
+    candidates = met.join(texts, "item").groupBy("doc_key", "tag").agg(F.collect_set(F.struct("item_id", "item_text")).alias("met"))
     return (
         thinned(documents, met, ["doc_key", "tag"]).join(candidates, ["doc_key", "tag"]).select("text", "met", "doc_key", "tag")
         .mapInArrow(_extend, "n_hit long, items array<string>, doc_key long, tag int")

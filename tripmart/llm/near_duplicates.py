@@ -109,8 +109,8 @@ def near_duplicate_components(spark: SparkSession, documents: DataFrame, percent
 
     Documents are linked if their sets' intersection is at least ``percent`` hundredths of their
     union. component_id is the smallest doc_id reachable over links. Null and empty texts have
-    no shingles and no link; rows without doc_id have no component; rows that share a doc_id
-    count as one document.
+    no shingles and no link; rows without doc_id have no component; texts that share a doc_id
+    count as one document, which has the links of all of them.
     """
     rows = saved(
         spark,
@@ -121,6 +121,9 @@ def near_duplicate_components(spark: SparkSession, documents: DataFrame, percent
     )
     filled = rows.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_a", "set_b"]
+    several = F.min(F.struct(*same)) != F.max(F.struct(*same))
+    if not filled.groupBy("doc_id").agg(several.alias("several")).where("several").isEmpty():
+        return _components_of_shared_ids(spark, documents, percent)
     first = F.min(F.struct(F.col("doc_id").alias("node"), *_SKETCH, "keys"))
     classes = saved(spark, filled.groupBy(*same).agg(first.alias("first")).select(*same, "first.*"), "shingle-classes")
     # Only numbers are exploded; sketches and texts join the few documents that meet others.
@@ -163,7 +166,36 @@ def near_duplicate_components(spark: SparkSession, documents: DataFrame, percent
         labels = connected_components(spark, links.unionByName(rest))
 
     by_class = classes.select(*same, "node").join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
-    return rows.select("doc_id", *same).join(by_class, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.select("doc_id", *same).join(by_class, same, "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
+    )
+
+
+def _components_of_shared_ids(spark: SparkSession, documents: DataFrame, percent: int) -> DataFrame:
+    """``near_duplicate_components`` where a doc_id has several texts: each text is a document, then ids join theirs."""
+    named = saved(spark, documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_name("doc_id", "text")), "named-texts")
+    texts = documents.where("doc_id is not null").select("text", row_name("doc_id", "text").alias("doc_id"))
+    found = near_duplicate_components(spark, texts, percent).withColumnsRenamed({"doc_id": "name", "component_id": "group"}).distinct()
+    found = saved(spark, named.where("doc_id is not null").distinct().join(found, "name"), "text-components")
+    # Groups of texts are linked by the ids that have a text in both.
+    links = found.where("n_shingles > 0").groupBy("doc_id").agg(F.min("group").alias("a"), F.collect_set("group").alias("groups"))
+    labels = connected_components(spark, saved(spark, links.select("a", F.explode("groups").alias("b")).distinct(), "shared-id-links"))
+    grouped = found.join(labels.withColumnRenamed("node", "group"), "group", "left").withColumn("component", F.coalesce("component", "group"))
+    smallest = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    ids = grouped.where("n_shingles > 0").select("doc_id", "component").distinct().join(smallest, "component").select("doc_id", "component_id")
+    sizes = _set_sizes(documents)
+    return sizes.join(ids, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _set_sizes(documents: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles) of every row."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(s) for _, _, data, offsets in text_slices(batch.column(0)) for s in _shingle_sets(data, offsets)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(sizes, pa.int64())], names=["doc_id", "n_shingles"])
+
+    return documents.select("text", F.col("doc_id").cast("long").alias("doc_id")).mapInArrow(count, "doc_id long, n_shingles long")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,13 +23,15 @@ BLOCK_NUMBERS = 1 << 23
 LEAST_BLOCKS = 32
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding) of rows with an id and a finite vector, not zero, of the most common length."""
+def usable_vectors(vectors: DataFrame, size: int | None = None) -> DataFrame:
+    """(vec_id, embedding) of rows with an id and a finite vector, not zero, of ``size`` or the most common length."""
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
-    length = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return vectors.where(F.size("embedding") == (length["n"] if length else 0))
+    if size is None:
+        length = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        size = length["n"] if length else 0
+    return vectors.where(F.size("embedding") == size)
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -72,14 +74,14 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
 
     Both tables have vec_id and embedding; score is the Euclidean distance, ties go to the
     smaller vec_id. Rows without an id or with a null, zero or non-finite vector take no part,
-    nor do vectors of another length than most. An id with several vectors counts by the nearest.
+    nor do vectors and queries of another length than most vectors. An id with several vectors counts by the nearest.
     """
     vectors = saved(spark, usable_vectors(vectors).distinct(), "distinct-vectors")
     first = vectors.first()
     if first is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = len(first["embedding"])
-    queries = saved(spark, usable_vectors(queries).where(F.size("embedding") == size).distinct(), "distinct-queries")
+    queries = saved(spark, usable_vectors(queries, size).distinct(), "distinct-queries")
     blocks, query_blocks = (math.ceil(rows.count() * size / BLOCK_NUMBERS) for rows in (vectors, queries))
     blocks, query_blocks = max(LEAST_BLOCKS, blocks), max(1, query_blocks)
 

@@ -140,7 +140,8 @@ def repeated_starts(spark: SparkSession, documents: DataFrame, length: int = LEN
     cut = saved(spark, cut, "phrase-dictionary")
 
     passages = cut.select("bytes", "shared").mapInArrow(_suffixes(length, owned=False), "passage long, shared long")
-    twice = passages.groupBy("passage", "shared").agg(F.count("*").alias("n")).where("n > 1").select("passage", "shared")
+    # Written first, so that the join can split a passage that many texts hold.
+    twice = saved(spark, passages.groupBy("passage", "shared").agg(F.count("*").alias("n")).where("n > 1").select("passage", "shared"), "repeated-passages")
     alone = cut.where("alone").select("bytes", "shared", "doc_key", "tag", "start")
     single = alone.mapInArrow(_suffixes(length, owned=True), "passage long, shared long, doc_key long, tag int, start int").join(twice, ["passage", "shared"])
     return repeated.unionByName(single.select("doc_key", "tag", "start", F.lit(1).alias("starts")))
@@ -185,7 +186,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = LENG
     """
     keyed = documents.select("text", "doc_id", doc_key(), text_tag())
     found = repeated_starts(spark, keyed, length)
-    runs = saved(spark, found.groupBy("doc_key", "tag").agg(F.collect_list(F.struct("start", "starts")).alias("runs")), "repeated-runs")
+    runs = saved(spark, found.groupBy("doc_key", "tag").agg(F.collect_set(F.struct("start", "starts")).alias("runs")), "repeated-runs")
     joined = keyed.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")).join(runs, ["doc_key", "tag"], "left")
     return joined.select("text", "runs", "doc_id", "n_bytes").mapInArrow(
         _remove(length), "n_removed long, n_spans long, kept_sha256 string, kept binary, doc_id long, n_bytes long"

@@ -85,7 +85,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, block: int = BLOCK_WO
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sized = saved(spark, documents.select("doc_id", "source", row_name("doc_id", "source", "text"), size.alias("size")), "mix-sizes")
     targets = saved(spark, source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
-    shuffled = F.xxhash64(F.lit(5), "doc_id")
+    shuffled = F.xxhash64(F.lit(5), "name")
     ranked = (
         sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
         .withColumn("shuffled", shuffled).withColumn("part", F.pmod("shuffled", F.lit(_PARTS)))
@@ -114,7 +114,7 @@ def mixed_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The text of the mix: a row for each piece of a document that a slot takes, repeats included.
 
     ``text`` is the piece, with the space between and behind its words; the other columns are
-    those of its document. The mix is read in the order of ``slot`` and, within a slot, ``start``.
+    those of its document, without any named slot or start. The mix is read in the order of ``slot`` and, within a slot, ``start``.
     """
     places, pieces = mix_sources(spark, documents)
     places = places.where("size > 0").select("rank", "start", "name")

@@ -29,8 +29,8 @@ def saved(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
 
 
 def doc_key() -> F.Column:
-    """doc_id for joins: rows without one share a number that no document has."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_key")
+    """doc_id for joins; rows without one are named by a hash of their text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce(F.col("text"), F.lit("")))).alias("doc_key")
 
 
 def text_tag() -> F.Column:

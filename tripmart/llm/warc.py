@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import uuid
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,6 +35,8 @@ LEAST_REVISIT_BYTES = 100
 BLOCK_LINES = 1000
 #: A new archive file is begun beyond this size.
 FILE_BYTES = 1 << 30
+#: Bytes of the archive that a reading task gets, or about so.
+READ_BYTES = 1 << 26
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -115,11 +119,12 @@ class Archive:
 
     folder: str
     parts: list[tuple[str, str]]  # (first line's place in the order, directory file)
+    stored_bytes: int = 0
 
 
-def _place(key: str, page_id: int | None) -> str:
-    """Sorts like (key, page_id): the key, a byte below all others, the id in fixed width."""
-    return f"{key}\x00{(-(1 << 63) if page_id is None else page_id) + (1 << 63):020d}"
+def _place(key: str, page_id: int | None, digest: str | None) -> str:
+    """Sorts like (key, page_id, digest): the key, a byte below all others, the id in fixed width, the payload's digest."""
+    return f"{key}\x00{(-(1 << 63) if page_id is None else page_id) + (1 << 63):020d}{digest or ''}"
 
 
 def write_archive(spark: SparkSession, pages: DataFrame, folder: str | None = None) -> Archive:
@@ -143,7 +148,7 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str | None = No
             places = []
             for k in range(batch.num_rows):
                 page_id, url, digest, refers_to, html, key = (c[k].as_py() for c in batch.columns)
-                places.append((_place(key, page_id), *files.append(_gzipped(_record(page_id, url, digest, refers_to, html)))))
+                places.append((_place(key, page_id, digest), *files.append(_gzipped(_record(page_id, url, digest, refers_to, html)))))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*places, strict=True)] if places else [pa.array([], t) for t in (pa.string(), pa.string(), pa.int64(), pa.int64())], names=["place", "file", "offset", "length"])
         files.close()
 
@@ -171,61 +176,74 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str | None = No
     captures = saved(spark, records.mapInArrow(write, "place string, file string, offset long, length long"), "captures")
     ordered = captures.repartitionByRange("place", "file", "offset").sortWithinPartitions("place", "file", "offset")
     parts = saved(spark, ordered.mapInArrow(index, "first string, directory string"), "capture-index")
-    return Archive(folder, sorted(map(tuple, parts.collect())))
+    return Archive(folder, sorted(map(tuple, parts.collect())), captures.agg(F.sum("length")).first()[0] or 0)
 
 
 def read_captures(archive: Archive, wanted: DataFrame) -> DataFrame:
     """The stored record of each wanted (page_id, url), found through the index.
 
-    Returns page_id, record_type, refers_to, payload and digest, the payload's own SHA-256;
-    a revisit has an empty payload. A capture that the archive lacks gives no row. Of several
-    records of one page and URL each wanted row gets the first.
+    Returns page_id, record_type, refers_to, payload, digest (the payload's own SHA-256) and
+    noted_digest (that of the full payload, as the record states it); a revisit has an empty payload.
+    A capture that the archive lacks gives no row. Where a page and URL have several records, the
+    column ``digest`` of ``wanted`` chooses by payload; without it each row gets the first.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, parts = _Ranges(archive.folder), [p[0] for p in archive.parts]
-        part = at = directory = block = places = None
+
+        # Lookups come in the order of the index, so the last directory and blocks are met again.
+        @lru_cache(maxsize=2)
+        def directory_of(part: int) -> list:
+            return json.loads(files.read(archive.parts[part][1]))
+
+        @lru_cache(maxsize=2)
+        def block_of(part: int, at: int) -> tuple[list, list]:
+            block = json.loads(zlib.decompress(files.read(*directory_of(part)[at][1:])))
+            return block, [line[0] for line in block]
+
+        def line_from(place: str) -> list | None:
+            """The first index line at or behind ``place``, which may open the next block or file."""
+            part = max(0, bisect_left(parts, place) - 1)
+            for part in range(part, min(part + 2, len(parts))):
+                directory = directory_of(part)
+                near = max(0, bisect_left(directory, place, key=lambda d: d[0]) - 1)
+                for at in range(near, min(near + 2, len(directory))):
+                    block, places = block_of(part, at)
+                    if (k := bisect_left(places, place)) < len(block):
+                        return block[k]
+            return None
+
         for batch in batches:
             found = []
-            for key, page_id in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                place = _place(key, page_id)
-                here = max(0, bisect_right(parts, place) - 1)
-                while here > 0 and parts[here] == place:
-                    here -= 1
-                for here in range(here, min(here + 2, len(parts))):
-                    if here != part:
-                        part, at = here, None
-                        directory = json.loads(files.read(archive.parts[part][1]))
-                    line = None
-                    near = max(0, bisect_right(directory, place, key=lambda d: d[0]) - 1)
-                    if near != at:
-                        at = near
-                        block = json.loads(zlib.decompress(files.read(*directory[at][1:])))
-                        places = [x[0] for x in block]
-                    k = bisect_right(places, place) - 1
-                    if k >= 0 and places[k] == place:
-                        line = block[k]
-                        break
-                if line:
+            for key, page_id, digest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                place = _place(key, page_id, digest)
+                line = line_from(place)
+                if line and line[0].startswith(place):
                     fields, payload = parse_record(zlib.decompress(files.read(*line[1:]), 31))
                     refers_to = fields.get("WARC-Refers-To")
-                    found.append((page_id, fields["WARC-Type"], int(refers_to[10:-1]) if refers_to else None, payload, hashlib.sha256(payload).hexdigest()))
-            columns = zip(*found, strict=True) if found else [[]] * 5
-            types = (pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["page_id", "record_type", "refers_to", "payload", "digest"])
+                    found.append((page_id, fields["WARC-Type"], int(refers_to[10:-1]) if refers_to else None, payload, hashlib.sha256(payload).hexdigest(), fields["WARC-Payload-Digest"].removeprefix("sha256:")))
+            columns = zip(*found, strict=True) if found else [[]] * 6
+            types = (pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["page_id", "record_type", "refers_to", "payload", "digest", "noted_digest"])
 
-    keyed = wanted.select(url_key(F.col("url")).alias("key"), "page_id").repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-    return keyed.mapInArrow(read, "page_id long, record_type string, refers_to long, payload binary, digest string")
+    tasks = max(wanted.sparkSession.sparkContext.defaultParallelism, math.ceil(archive.stored_bytes / READ_BYTES))
+    digest = F.col("digest") if "digest" in wanted.columns else F.lit(None).cast("string").alias("digest")
+    order = ["key", "page_id", "digest"]
+    keyed = wanted.select(url_key(F.col("url")).alias("key"), "page_id", digest).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return keyed.mapInArrow(read, "page_id long, record_type string, refers_to long, payload binary, digest string, noted_digest string")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page after a round trip through an archive: size, digest and kind of its record."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
-    read = read_captures(write_archive(spark, pages), pages)
-    read = saved(spark, read.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to"), "captures-read")
-    wanted = read.where("record_type = 'revisit'").select(F.col("refers_to").alias("page_id")).distinct()
-    stored = read.where("record_type = 'response'").join(wanted, "page_id", "left_semi")
-    stored = stored.groupBy(F.col("page_id").alias("refers_to")).agg(F.first("payload_bytes").alias("stored_bytes"), F.first("payload_digest").alias("stored_digest"))
-    return read.join(stored, "refers_to", "left").select(
-        "page_id", F.coalesce("stored_bytes", "payload_bytes").alias("payload_bytes"), F.coalesce("stored_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to"
+    wanted = pages.select("page_id", "url", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
+    read = read_captures(write_archive(spark, pages), wanted)
+    read = saved(spark, read.select("page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "digest", "noted_digest", "record_type", "refers_to"), "captures-read")
+    # A revisit is as long as the record it refers to, and has the digest that was read there.
+    wanted = read.where("record_type = 'revisit'").select(F.col("refers_to").alias("page_id"), F.col("noted_digest").alias("digest")).distinct()
+    stored = read.where("record_type = 'response'").join(wanted, ["page_id", "digest"], "left_semi").select(
+        F.col("page_id").alias("refers_to"), F.col("digest").alias("noted_digest"), F.col("payload_bytes").alias("stored_bytes"), F.col("digest").alias("stored_digest")
+    )
+    return read.join(stored.distinct(), ["refers_to", "noted_digest"], "left").select(
+        "page_id", F.coalesce("stored_bytes", "payload_bytes").alias("payload_bytes"), F.coalesce("stored_digest", "digest").alias("payload_digest"), "record_type", "refers_to"
     )
