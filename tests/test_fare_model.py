@@ -18,8 +18,9 @@ from tripmart.operators.fare_promotion import contenders
 from tripmart.operators.fare_ranges import learn_ranges, trips_as_requests
 from tripmart.operators.fare_tuning import tune_fare_model
 from tripmart.operators.validate import valid_trips
+from tripmart.plans import fare_model as jobs
 from tripmart.plans.fare_model import publish_fare_model, published_fare_model
-from tripmart.schemas import REQUEST_SCHEMA
+from tripmart.schemas import REQUEST_SCHEMA, TRIP_COLUMNS
 from tripmart.sources.trips import TripTables, with_row_place
 
 
@@ -111,6 +112,18 @@ def test_ranges_hold_their_share_of_totals(small_model):
     assert learn_ranges(scored.limit(0)) is None
 
 
+def test_range_and_promotion_jobs_follow_from_the_trained_model(spark, small_model, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "trained_model", lambda *_: small_model)
+    monkeypatch.setattr(fm, "fare_pipeline", lambda: Pipeline(stages=[*fm.feature_stages(), fm.boosted_trees(3, 3, 0.3, 1)]))
+    ranged = jobs.fare_prediction_ranges(spark, sf001)
+    assert ranged.columns == [*TRIP_COLUMNS, "prediction", "low", "high"]
+    figures = ranged.selectExpr("count(*) n", "avg(int(total_amount between low and high)) held", "min(int(prediction between low and high)) around").first()
+    assert abs(figures["n"] / small_model.test_rows - 0.5) < 0.1 and 0.86 < figures["held"] < 0.94 and figures["around"] == 1
+    rows = jobs.promote_fare_model(spark, sf001).collect()
+    assert [r["model"] for r in rows] == ["current", "candidate"] and sum(r["published"] for r in rows) == 1
+    assert rows[0]["test_rows"] == rows[1]["test_rows"] > 0 and all(r["rmse"] < r["baseline_rmse"] for r in rows)
+
+
 def test_model_beats_the_mean_and_counts_add_up(small_model, trips):
     assert small_model.train_rows + small_model.test_rows == trips.count()
     assert small_model.rmse < small_model.baseline_rmse
@@ -257,7 +270,7 @@ def test_feature_importance_covers_every_slot(small_model):
 
 
 def test_streamed_scoring_equals_batch_and_survives_restart(spark, small_model, scratch):
-    from tripmart.streaming import jobs
+    from tripmart.streaming import jobs as streams
 
     model_path = os.path.join(scratch, "model")
     fm.save_model(small_model.model, model_path)
@@ -274,8 +287,8 @@ def test_streamed_scoring_equals_batch_and_survives_restart(spark, small_model,
     requests.where("request_id <= 2").write.parquet(os.path.join(source, "part-a"))
 
     def run() -> None:
-        stream = jobs.request_stream(spark, os.path.join(source, "*"))
-        query = jobs.start_request_scoring(stream, model_path, output, checkpoint)
+        stream = streams.request_stream(spark, os.path.join(source, "*"))
+        query = streams.start_request_scoring(stream, model_path, output, checkpoint)
         query.awaitTermination()
         assert query.exception() is None
 
