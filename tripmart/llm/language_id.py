@@ -3,10 +3,7 @@
 One byte context tree per language is counted from labelled texts: contexts of up to three
 bytes, each followed by the bytes seen after it. Their escape probabilities are frozen into
 code lengths (bits) for every next byte, backing off to shorter contexts. A text belongs to
-the language that encodes it in the fewest bits.
-
-Bytes are folded to 64 symbols: a separator for everything in ASCII that is not a letter,
-the 62 most frequent letter and non-ASCII bytes, and one for the rest.
+the language that encodes its bytes, exactly as they are, in the fewest bits.
 """
 
 from __future__ import annotations
@@ -19,81 +16,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.bytetext import LOWER, text_slices
+from tripmart.llm.bytetext import text_slices
 
 #: Whole documents per language to learn from, chosen by a hash of doc_id.
 TRAINING_DOCUMENTS = 1000
-_SYMBOLS = 64
+_CONTEXT = 3
 _NO_LANGUAGE = "und"
 
 
 @dataclass(frozen=True)
-class ContextTrees:
-    """Frozen statistics: the folding of bytes and, per language, code lengths in bits."""
+class ContextLevel:
+    """What all languages know of contexts of one length. Strings are bytes packed into one number, the last one lowest."""
 
-    languages: tuple[str, ...]
-    fold: np.ndarray
-    seen: np.ndarray  # sorted four-symbol strings that some language has seen
-    lengths: np.ndarray  # bits of the last symbol of each of them, [language, string]
-    escapes: np.ndarray  # bits for leaving each three-symbol context, [language, context]
-    shorter: np.ndarray  # bits of a symbol after two symbols, back-off included, [language, string]
+    strings: np.ndarray  # sorted: contexts with a byte that some language has seen after them
+    lengths: np.ndarray  # bits of that byte, escapes included, [language, string]
+    contexts: np.ndarray  # sorted
+    escapes: np.ndarray  # bits for leaving a context, 0 where the language has not seen it, [language, context]
 
 
-def _strings(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Four-symbol strings ending at each position; separators stand before a text's start."""
-    codes = symbols.astype(np.int32)
+@dataclass(frozen=True)
+class ContextTrees:
+    """Frozen statistics of every language, shortest contexts first."""
+
+    languages: tuple[str, ...]
+    levels: tuple[ContextLevel, ...]
+
+    def code_lengths(self, strings: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each string after the bytes before it, [language, string]."""
+        bits = np.zeros((len(self.languages), len(strings)), np.float32)
+        left = np.arange(len(strings))
+        for order in range(_CONTEXT, -1, -1):
+            level = self.levels[order]
+            own = strings[left] & ((1 << 8 * (order + 1)) - 1)
+            at, known = _find(level.strings, own)
+            bits[:, left[known]] += level.lengths[:, at[known]]
+            left, own = left[~known], own[~known]
+            at, known = _find(level.contexts, own >> 8)
+            bits[:, left[known]] += level.escapes[:, at[known]]
+        bits[:, left] += 8
+        return bits
+
+
+def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return at, ordered[at] == values
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte with the three before it; zeros stand before a text's start."""
+    codes = data.astype(np.int64)
     total = codes.copy()
-    for back in (1, 2, 3):
+    for back in range(1, _CONTEXT + 1):
         before = np.zeros_like(codes)
         before[back:] = codes[:-back]
         for k in range(back):
             at = offsets[:-1] + k
             before[at[at < offsets[1:]]] = 0
-        total += before << (6 * back)
+        total += before << (8 * back)
     return total
 
 
-def _fold_table(byte_counts: np.ndarray) -> np.ndarray:
-    lowered = np.bincount(LOWER, weights=byte_counts, minlength=256)
-    letters = np.r_[97:123, 128:256]
-    frequent = letters[np.argsort(-lowered[letters], kind="stable")[: _SYMBOLS - 2]]
-    fold = np.zeros(256, np.uint8)
-    fold[letters] = 1
-    fold[frequent] = np.arange(2, 2 + len(frequent))
-    return fold[LOWER]
-
-
-def _freeze(languages: list[str], fold: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
-    seen = np.unique(np.concatenate([strings for strings, _ in counts]))
-    lengths, escapes, shorter = [], [], []
-    for strings, times in counts:
-        table = np.full(_SYMBOLS, np.log2(_SYMBOLS))
-        for order in range(4):
-            size = _SYMBOLS ** (order + 1)
-            if order < 3:
-                n = np.bincount(strings % size, weights=times, minlength=size).reshape(-1, _SYMBOLS)
-                total, kinds = n.sum(axis=1), (n > 0).sum(axis=1)
-            else:
-                contexts = strings // _SYMBOLS
-                total = np.bincount(contexts, weights=times, minlength=size // _SYMBOLS)
-                kinds = np.bincount(contexts, minlength=size // _SYMBOLS)
-            known = total > 0
-            escape = np.where(known, np.log2((total + kinds) / np.maximum(kinds, 1), where=known, out=np.zeros(len(total))), 0.0)
-            if order == 3:
-                own = np.zeros(len(seen))
-                contexts = seen // _SYMBOLS
-                own[:] = escape[contexts] + table[seen % _SYMBOLS**3]
-                at = np.searchsorted(seen, strings)
-                own[at] = np.log2((total + kinds)[strings // _SYMBOLS] / times)
-                lengths.append(own)
-                escapes.append(escape)
-                shorter.append(table)
-            else:
-                back = escape[:, None] + np.tile(table.reshape(-1, _SYMBOLS), (len(total) // max(1, len(table) // _SYMBOLS), 1))
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    table = np.where(n > 0, np.log2((total + kinds)[:, None] / n), back).ravel()
-    as_floats = lambda rows: np.array(rows, np.float32)
-    return ContextTrees(tuple(languages), fold, seen, as_floats(lengths), as_floats(escapes), as_floats(shorter))
+def _freeze(languages: list[str], counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
+    """Code lengths from each language's strings and how often it has seen them."""
+    levels: list[ContextLevel] = []
+    for order in range(_CONTEXT + 1):
+        cut = (1 << 8 * (order + 1)) - 1
+        strings = np.unique(np.concatenate([own & cut for own, _ in counts]))
+        contexts, context = np.unique(strings >> 8, return_inverse=True)
+        lengths, escapes = (np.zeros((len(languages), len(x)), np.float32) for x in (strings, contexts))
+        for k, (own, times) in enumerate(counts):
+            n = np.bincount(np.searchsorted(strings, own & cut), weights=times, minlength=len(strings))
+            total, kinds = (np.bincount(context, weights=w, minlength=len(contexts)) for w in (n, n > 0))
+            escapes[k] = np.log2((total + kinds) / np.maximum(kinds, 1), where=total > 0, out=np.zeros(len(total)))
+            shorter = levels[-1].lengths[k][np.searchsorted(levels[-1].strings, strings & (cut >> 8))] if levels else 8
+            seen = np.log2(np.maximum((total + kinds)[context], 1) / np.maximum(n, 1))
+            lengths[k] = np.where(n > 0, seen, escapes[k][context] + shorter)
+        levels.append(ContextLevel(strings, lengths, contexts, escapes))
+    return ContextTrees(tuple(languages), tuple(levels))
 
 
 def learn_languages(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS) -> ContextTrees | None:
@@ -112,33 +111,21 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = TRAINING_
     if chosen.isEmpty():
         chosen = labelled
 
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for _, _, data, _ in text_slices(batch.column(0)):
-                total += np.bincount(data, minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(total)], names=["byte", "n"])
-
-    byte_counts = np.zeros(256)
-    for row in chosen.select("text").mapInArrow(count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n")).collect():
-        byte_counts[row[0]] = row[1]
-    fold = _fold_table(byte_counts)
-
     def count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(1).dictionary_encode()
             kinds = langs.indices.to_numpy()
             for first, end, data, offsets in text_slices(batch.column(0)):
                 lang = np.repeat(kinds[first:end], np.diff(offsets)).astype(np.int64)
-                keys, n = np.unique(lang << 24 | _strings(fold[data], offsets), return_counts=True)
+                keys, n = np.unique(lang << 32 | _strings(data, offsets), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [langs.dictionary.take(pa.array(keys >> 24)), pa.array((keys & 0xFFFFFF).astype(np.int32)), pa.array(n)],
+                    [langs.dictionary.take(pa.array(keys >> 32)), pa.array(keys & 0xFFFFFFFF), pa.array(n)],
                     names=["lang", "string", "n"],
                 )
 
     counted = (
         chosen.select("text", "lang")
-        .mapInArrow(count_strings, "lang string, string int, n long")
+        .mapInArrow(count_strings, "lang string, string long, n long")
         .groupBy("lang", "string")
         .agg(F.sum("n").alias("n"))
         .toPandas()
@@ -147,7 +134,7 @@ def learn_languages(labelled: DataFrame, documents_per_language: int = TRAINING_
     languages = [lang for lang in languages if lang in parts]
     if not languages:
         return None
-    return _freeze(languages, fold, [(parts[k]["string"].to_numpy(np.int64), parts[k]["n"].to_numpy(float)) for k in languages])
+    return _freeze(languages, [(parts[k]["string"].to_numpy(np.int64), parts[k]["n"].to_numpy(float)) for k in languages])
 
 
 def predict_language(documents: DataFrame, trees: ContextTrees | None) -> DataFrame:
@@ -162,8 +149,6 @@ def predict_language(documents: DataFrame, trees: ContextTrees | None) -> DataFr
         return documents.withColumns({"lang_pred": F.lit(_NO_LANGUAGE), "score": F.lit(0.0)})
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = np.full(_SYMBOLS**4, -1, np.int32)
-        index[trees.seen] = np.arange(len(trees.seen))
         names = pa.array(trees.languages)
         for batch in batches:
             best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
@@ -171,15 +156,8 @@ def predict_language(documents: DataFrame, trees: ContextTrees | None) -> DataFr
                 filled = np.flatnonzero(np.diff(offsets))
                 if not len(filled):
                     continue
-                strings = _strings(trees.fold[data], offsets)
-                at = index[strings]
-                new = np.flatnonzero(at < 0)
-                context, tail = strings[new] >> 6, strings[new] & 0x3FFFF
-                bits = np.empty((len(trees.languages), len(filled)))
-                for k in range(len(trees.languages)):
-                    each = trees.lengths[k][at]
-                    each[new] = trees.escapes[k][context] + trees.shorter[k][tail]
-                    bits[k] = np.add.reduceat(each, offsets[filled], dtype=np.float64)
+                strings, place = np.unique(_strings(data, offsets), return_inverse=True)
+                bits = np.stack([np.add.reduceat(each[place], offsets[filled], dtype=np.float64) for each in trees.code_lengths(strings)])
                 best[first + filled] = bits.argmin(axis=0)
                 score[first + filled] = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
             columns = [batch.column(i) for i in keep]
