@@ -92,7 +92,19 @@ def test_a_version_without_trips_has_no_revenue(spark, tiny, scratch):
     assert publishing.version_star(spark, scratch).facts.count() == 0
 
 
+def test_a_correction_is_explained_by_the_days_and_zones_it_changed(spark, tiny, scratch):
+    publishing.publish_deliveries(Arrived(spark, tiny, 4), scratch)
+    assert publishing.restated_days(spark, scratch).isEmpty()  # every month came once
+    publishing.publish_deliveries(EmptyRedelivery(spark, tiny), scratch)
+    days = publishing.restated_days(spark, scratch)
+    totals = {r["version"]: r["trips"] for r in days.groupBy("version").agg(F.sum(F.expr("trips_after - trips_before")).alias("trips")).collect()}
+    figures = {row[0]: row[2] for row in history(spark, scratch)}
+    assert totals == {5: figures[5] - figures[4], 7: figures[7] - figures[6]}  # 6 adds a month
+    assert days.where("version = 7 and (trips_after != 0 or revenue_after != 0 or trips_before = 0)").isEmpty()
+
+
 def test_nothing_is_published_at_first(spark, scratch):
+    assert publishing.restated_days(spark, scratch).isEmpty()
     assert vs.parts_of_version(spark, scratch) == (0, [])
     with pytest.raises(FileNotFoundError):
         publishing.version_star(spark, scratch)
