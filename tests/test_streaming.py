@@ -12,10 +12,12 @@ from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from tripmart.functions.rules import is_valid
 from tripmart.operators.facts import fact_trips
-from tripmart.schemas import FACT_COLUMNS
+from tripmart.schemas import FACT_COLUMNS, RAW_TRIP_SCHEMA
 from tripmart.sources.trips import scan_trips
 from tripmart.streaming import jobs
 
@@ -68,3 +70,20 @@ def test_ingest_and_running_tables_across_restart(spark, tiny, scratch):
     assert _bag(spark.read.parquet(hourly), ["pickup_date", "hour", "trips"]) == batch_hourly
     batch_quality = _bag(jobs.delivery_quality(raw), ["delivery_id", "rows", "valid_rows", "invalid_rows"])
     assert _bag(spark.read.parquet(quality), ["delivery_id", "rows", "valid_rows", "invalid_rows"]) == batch_quality
+
+
+@pytest.fixture()
+def folder_table(spark, scratch):
+    """Made-up trips stored as a folder of part files: of each delivery's 20 rows 15 are valid."""
+    values = {
+        "VendorID": "1", "tpep_pickup_datetime": "timestamp_ntz'2025-10-03 08:30:00'", "tpep_dropoff_datetime": "timestamp_ntz'2025-10-03 08:50:00'",
+        "passenger_count": "1", "trip_distance": "if(id % 4 = 0, 0, 2.5)", "RatecodeID": "1", "store_and_fwd_flag": "'N'", "PULocationID": "138",
+        "DOLocationID": "230", "payment_type": "1", "delivery_id": "id div 20",
+    }
+    columns = [F.expr(values.get(f.name, "1.5")).cast(f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields]
+    spark.range(0, 40, 1, 4).select(*columns).write.parquet(os.path.join(scratch, "trip_records.parquet"))
+    return scratch
+
+
+def test_ingest_reads_a_table_stored_as_a_folder(spark, folder_table):
+    assert jobs.stream_ingest_trips(spark, folder_table).count() == 30

@@ -128,10 +128,15 @@ def _run(query: StreamingQuery) -> None:
 # Jobs over an input folder -----------------------------------------------------------------
 
 
+def _arriving(data_dir: str, table: str) -> str:
+    """What a stream watches for ``table``: its file, its folder of part files, or several of either."""
+    return os.path.join(data_dir, f"{table}*.parquet")
+
+
 def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     root = job_dir(spark, "stream_ingest")
     facts, quarantine = os.path.join(root, "facts"), os.path.join(root, "quarantine")
-    stream = trip_stream(spark, data_dir, glob="trip_records*.parquet")
+    stream = trip_stream(spark, _arriving(data_dir, "trip_records"), glob="*")
     _run(start_trip_ingest(stream, facts, quarantine, os.path.join(root, "checkpoint")))
     return spark.read.parquet(facts).select("delivery_id", *FACT_COLUMNS)
 
