@@ -87,3 +87,8 @@ def folder_table(spark, scratch):
 
 def test_ingest_reads_a_table_stored_as_a_folder(spark, folder_table):
     assert jobs.stream_ingest_trips(spark, folder_table).count() == 30
+
+
+def test_hourly_revenue_reads_a_table_stored_as_a_folder(spark, folder_table):
+    rows = jobs.stream_hourly_revenue(spark, folder_table).collect()
+    assert [(r["hour"], r["trips"], r["revenue"]) for r in rows] == [(8, 30, 45.0)]
