@@ -92,3 +92,8 @@ def test_ingest_reads_a_table_stored_as_a_folder(spark, folder_table):
 def test_hourly_revenue_reads_a_table_stored_as_a_folder(spark, folder_table):
     rows = jobs.stream_hourly_revenue(spark, folder_table).collect()
     assert [(r["hour"], r["trips"], r["revenue"]) for r in rows] == [(8, 30, 45.0)]
+
+
+def test_delivery_quality_reads_a_table_stored_as_a_folder(spark, folder_table):
+    rows = jobs.stream_delivery_quality(spark, folder_table).orderBy("delivery_id").collect()
+    assert [tuple(r) for r in rows] == [(0, 20, 15, 5), (1, 20, 15, 5)]
