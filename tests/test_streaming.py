@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,8 +17,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripmart.functions.rules import is_valid
+from tripmart.operators import fare_model as fm
 from tripmart.operators.facts import fact_trips
-from tripmart.schemas import FACT_COLUMNS, RAW_TRIP_SCHEMA
+from tripmart.plans import fare_model as fare_jobs
+from tripmart.schemas import FACT_COLUMNS, RAW_TRIP_SCHEMA, REQUEST_SCHEMA
 from tripmart.sources.trips import scan_trips
 from tripmart.streaming import jobs
 
@@ -97,3 +100,14 @@ def test_hourly_revenue_reads_a_table_stored_as_a_folder(spark, folder_table):
 def test_delivery_quality_reads_a_table_stored_as_a_folder(spark, folder_table):
     rows = jobs.stream_delivery_quality(spark, folder_table).orderBy("delivery_id").collect()
     assert [tuple(r) for r in rows] == [(0, 20, 15, 5), (1, 20, 15, 5)]
+
+
+def test_request_scoring_reads_a_table_stored_as_a_folder(spark, folder_table, monkeypatch):
+    trips = fm.time_features(scan_trips(spark, os.path.join(folder_table, "trip_records.parquet")))
+    model = fm.fare_pipeline(max_iter=1, max_depth=1).fit(trips)
+    monkeypatch.setattr(fare_jobs, "trained_model", lambda *_: SimpleNamespace(model=model))
+    # Made-up form submissions; the second has no distance.
+    rows = [(i, None, "session-1", 1.0, distance, 9, 2, 1, 138, 230, None, None) for i, distance in ((1, 2.5), (2, 0.0))]
+    spark.createDataFrame(rows, REQUEST_SCHEMA).repartition(2).write.parquet(os.path.join(folder_table, "scoring_requests.parquet"))
+    scored = jobs.stream_score_requests(spark, folder_table).orderBy("request_id").collect()
+    assert [(r["request_id"], r["rejected_check"], r["prediction"]) for r in scored] == [(1, None, pytest.approx(1.5)), (2, "distance", None)]

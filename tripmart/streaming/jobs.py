@@ -179,7 +179,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = os.path.join(root, "model")
     fm.save_model(trained_model(spark, data_dir).model, model_path)
     output = os.path.join(root, "scored")
-    stream = request_stream(spark, data_dir, glob="scoring_requests*.parquet")
+    stream = request_stream(spark, _arriving(data_dir, "scoring_requests"), glob="*")
     _run(start_request_scoring(stream, model_path, output, os.path.join(root, "checkpoint")))
     return spark.read.parquet(output).select("request_id", "rejected_check", "prediction")
 
