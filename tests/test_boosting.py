@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
@@ -56,3 +57,19 @@ def test_thresholds_part_rows_into_equal_shares():
     assert boosting.thresholds_of(pd.Series({1.0: 5, 3.0: 5}), 20) == [0.5, 2.0]
     assert boosting.thresholds_of(pd.Series({4.0: 9}), 9) == []
     assert boosting.thresholds_of(pd.Series({float(v): 1 for v in range(1, 101)}), 100, bins=4) == [25.5, 50.5, 75.5]
+
+
+def test_rows_are_summed_by_node_and_code():
+    draw = np.random.default_rng(1)
+    widths, rows = [6, 300], boosting.SLICE_ROWS + 500
+    codes = np.array([draw.integers(0, w, rows) for w in widths]).astype("uint16")
+    left = draw.integers(0, 50, rows).astype(float)
+    # The first input parts at code 2; its left rows part by one value of the second, its right ones not at all.
+    tree = boosting.Tree(np.array([0, 1, 0]), np.array([0, 7, 0]), np.array([2, 7, boosting.EVERYTHING]), np.zeros(4))
+    node = np.where(codes[0] > 2, 2, codes[1] != 7)
+    (found,) = boosting._sums(widths, tree, 2, iter([(codes, left)]))
+    expected = np.zeros((2, 4, sum(widths)))
+    for start, code in zip((0, widths[0]), codes):
+        np.add.at(expected[0], (node, start + code), 1)
+        np.add.at(expected[1], (node, start + code), left)
+    assert (found == expected).all()
