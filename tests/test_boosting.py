@@ -73,3 +73,29 @@ def test_rows_are_summed_by_node_and_code():
         np.add.at(expected[0], (node, start + code), 1)
         np.add.at(expected[1], (node, start + code), left)
     assert (found == expected).all()
+
+
+def test_inputs_that_share_a_number_are_summed_apart():
+    draw = np.random.default_rng(2)
+    widths, rows = [8, 32, 2, 266, 7, 25], 3_000
+    codes = np.array([draw.integers(0, w, rows) for w in widths])
+    fields = boosting._fields(widths)
+    lines = boosting._packed(fields, codes)
+    assert lines.nbytes < len(widths) * 2 * rows
+    assert (boosting._unpacked(fields, lines) == codes).all()
+    left = draw.integers(0, 50, rows).astype(float)
+    tree = boosting.Tree(np.array([4]), np.array([3]), np.array([3]), np.zeros(2))
+    (found,) = boosting._sums(widths, tree, 1, iter([(lines, left)]))
+    expected = np.zeros((2, 2, sum(widths)))
+    for start, code in zip(np.cumsum([0, *widths]), codes):
+        np.add.at(expected[0], ((codes[4] != 3).astype(int), start + code), 1)
+        np.add.at(expected[1], ((codes[4] != 3).astype(int), start + code), left)
+    assert (found == expected).all()
+
+
+def test_settings_that_learn_together_learn_as_they_do_alone(rows):
+    learner = fm.boosted_trees(3, 2, 0.1, 3)
+    both = learner.fit(rows, [{learner.maxDepth: depth, learner.stepSize: step} for depth, step in ((2, 0.3), (4, 0.1))])
+    for model, (depth, step) in zip(both, ((2, 0.3), (4, 0.1)), strict=True):
+        alone = fm.boosted_trees(3, depth, step, 3).fit(rows)
+        assert [model.getOrDefault(p) for p in (model.trees, model.maxDepth, model.stepSize)] == [alone.getOrDefault(p) for p in (alone.trees, alone.maxDepth, alone.stepSize)]
