@@ -93,9 +93,19 @@ def test_inputs_that_share_a_number_are_summed_apart():
     assert (found == expected).all()
 
 
-def test_settings_that_learn_together_learn_as_they_do_alone(rows):
+def test_settings_that_learn_together_learn_as_they_do_alone(rows, spark):
+    jobs = lambda group: len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    settings = ((2, 0.3), (4, 0.1))
     learner = fm.boosted_trees(3, 2, 0.1, 3)
-    both = learner.fit(rows, [{learner.maxDepth: depth, learner.stepSize: step} for depth, step in ((2, 0.3), (4, 0.1))])
-    for model, (depth, step) in zip(both, ((2, 0.3), (4, 0.1)), strict=True):
-        alone = fm.boosted_trees(3, depth, step, 3).fit(rows)
-        assert [model.getOrDefault(p) for p in (model.trees, model.maxDepth, model.stepSize)] == [alone.getOrDefault(p) for p in (alone.trees, alone.maxDepth, alone.stepSize)]
+    try:
+        spark.sparkContext.setJobGroup("together", "all settings")
+        together = learner.fit(rows, [{learner.maxDepth: depth, learner.stepSize: step} for depth, step in settings])
+        for model, (depth, step) in zip(together, settings, strict=True):
+            spark.sparkContext.setJobGroup(f"depth {depth}", "one setting")
+            alone = fm.boosted_trees(3, depth, step, 3).fit(rows)
+            for param in ("trees", "importances", "maxDepth", "stepSize"):
+                assert model.getOrDefault(param) == alone.getOrDefault(param)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # One job sums up a level of all settings.
+    assert 0 < jobs("together") < jobs("depth 2") + jobs("depth 4")
