@@ -89,6 +89,8 @@ def test_the_better_model_on_the_newest_month_is_published(trips, small_model):
     november = "tpep_pickup_datetime >= '2025-11-01'"
     assert current.test_rows == candidate.test_rows == split.where(f"split = 'test' and {november}").count()
     assert (current.train_rows, candidate.train_rows) == (split.where(f"split = 'train' and not {november}").count(), small_model.train_rows)
+    # The candidate may still be in training when the comparison starts.
+    assert [c.rmse for c in contenders(split, lambda: small_model, small)] == pytest.approx([current.rmse, candidate.rmse])
     untested = contenders(split.where(f"split = 'train' or not {november}"), small_model, small)
     assert [(c.rmse, c.baseline_rmse, c.published) for c in untested] == [(None, None, True), (None, None, False)]
     alone = contenders(split.where(november), small_model, small)

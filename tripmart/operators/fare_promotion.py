@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,12 +25,13 @@ class Contender:
     published: bool = False
 
 
-def contenders(split: DataFrame, candidate: fm.TrainedFareModel, pipeline: Pipeline | None = None, partitions: int = fm.TRAINING_PARTITIONS) -> list[Contender]:
+def contenders(split: DataFrame, candidate: fm.TrainedFareModel | Callable[[], fm.TrainedFareModel], pipeline: Pipeline | None = None, partitions: int = fm.TRAINING_PARTITIONS) -> list[Contender]:
     """The model in use, 'current', and ``candidate``, both tested on the newest month; the better one is published.
 
     ``split`` holds valid trips with time features and their ``split``; ``candidate`` has learned from
     all its training rows, 'current' learns from those picked up before the newest month. 'current' stays
     on a tie and where that month has no test rows; without earlier training rows there is only the candidate.
+    A candidate that is still being trained can be given as a function that waits for it.
     """
     month = F.trunc("tpep_pickup_datetime", "month")
     newest = split.agg(F.max(month)).first()[0]
@@ -43,6 +45,7 @@ def contenders(split: DataFrame, candidate: fm.TrainedFareModel, pipeline: Pipel
         finally:
             rows.unpersist()
         found.append(Contender("current", current.model, current.train_rows, current.test_rows, current.rmse, current.baseline_rmse))
+    candidate = candidate() if callable(candidate) else candidate
     errors = fm.errors_of(candidate.model, test, candidate.train_mean)
     found.append(Contender("candidate", candidate.model, candidate.train_rows, errors["rows"], errors["rmse"], errors["baseline_rmse"]))
     # The first of equals is the model in use.
